@@ -48,7 +48,7 @@ def mixed_time_ms(v: Column) -> Column:
     zone-less text as UTC. Anything else gives NULL.
     """
     num = as_double(v)
-    from_number = F.floor(F.when(F.abs(num) < F.lit(1e10), num * F.lit(1000.0))
+    from_number = F.floor(F.when(num < F.lit(1e10), num * F.lit(1000.0))
                           .otherwise(num)).cast("long")
     text = as_string(v)
     date_part = F.regexp_extract(text, ISO_PATTERN, 1)

@@ -135,3 +135,53 @@ def multi_day_event_span(events: DataFrame) -> DataFrame:
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.max_by("active", "local_date").alias("active_now"))
+
+
+# Incremental maintenance ---------------------------------------------------
+
+def catalog_state(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored catalog state built from scratch: (events, days).
+
+    events carry the lifecycle aggregates and the latest payload; days carry
+    each feed-day's last poll key, which doubles as the merge watermark.
+    """
+    events = lifecycle_aggregate(observations(polls))
+    days = day_last_polls(polls)
+    return events, days
+
+
+def merge_catalog(events: DataFrame, days: DataFrame, new_polls: DataFrame
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Merge new polls into a stored catalog state.
+
+    Polls at or before a feed-day's stored last poll were merged already and
+    are skipped, so replaying a batch adds nothing. Counts add, first_seen is
+    kept, last_seen and the payload come from the newest observation.
+    """
+    watermark = days.select(*FEED_DAY, F.col("day_last").alias("_merged"))
+    fresh = (new_polls.join(watermark, FEED_DAY, "left")
+             .where(F.col("_merged").isNull() | (poll_order_key() > F.col("_merged")))
+             .drop("_merged"))
+    inc_events, inc_days = catalog_state(fresh)
+    a, b = events.alias("a"), inc_events.alias("b")
+    merged_events = a.join(b, EVENT_KEY, "full_outer").select(
+        *EVENT_KEY,
+        F.least("a.first_seen", "b.first_seen").alias("first_seen"),
+        F.greatest("a.last_seen", "b.last_seen").alias("last_seen"),
+        (F.coalesce("a.observations", F.lit(0)) + F.coalesce("b.observations", F.lit(0)))
+        .alias("observations"),
+        F.greatest("a.last_key", "b.last_key").alias("last_key"),
+        F.when(F.col("a.last_key").isNull() | (F.col("b.last_key") > F.col("a.last_key")),
+               F.col("b.latest")).otherwise(F.col("a.latest")).alias("latest"))
+    da, db = days.alias("a"), inc_days.alias("b")
+    merged_days = da.join(db, FEED_DAY, "full_outer").select(
+        *FEED_DAY,
+        F.greatest("a.day_last", "b.day_last").alias("day_last"),
+        (F.coalesce("a.polls", F.lit(0)) + F.coalesce("b.polls", F.lit(0))).alias("polls"))
+    return merged_events, merged_days
+
+
+def catalog_rows(events: DataFrame, days: DataFrame) -> DataFrame:
+    """Catalog rows of a stored state, with the active flag recomputed."""
+    return with_active(events, days).select(
+        *EVENT_KEY, "first_seen", "last_seen", "observations", "active")
