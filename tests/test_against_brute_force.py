@@ -1,0 +1,51 @@
+"""The Spark jobs agree with a direct Python statement of the rules on real tables."""
+
+import pytest
+
+from tests import brute_force as bf
+from tidemark.plans import archive
+
+TABLE_SETS = ["small_dir", "odd_dir"]
+
+
+@pytest.fixture(params=TABLE_SETS)
+def base(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_quarantine_matches(spark, base):
+    expected = bf.quarantine(base)
+    got = {r.response_id: r.error_kind for r in archive.response_quarantine(spark, base).collect()}
+    assert got == expected
+
+
+def test_event_keys_match(spark, base):
+    expected = {}
+    for p in bf.polls(base):
+        for r in p["reports"]:
+            expected[(p["response_id"], r["pos"])] = r["event_id"]
+    got = {(r.response_id, r.pos): r.event_id
+           for r in archive.event_key_assign(spark, base).collect()}
+    assert got == expected
+
+
+def test_lifecycle_matches(spark, base):
+    expected = bf.lifecycle(base)
+    rows = archive.event_lifecycle(spark, base).collect()
+    got = {(r.feed_id, r.local_date, r.event_id): r for r in rows}
+    assert set(got) == set(expected)
+    for key, e in expected.items():
+        r = got[key]
+        assert r.observations == e["observations"], key
+        assert bf.utc(r.first_seen) == bf.utc(e["first_seen"]), key
+        assert bf.utc(r.last_seen) == bf.utc(e["last_seen"]), key
+        assert r.active == e["active"], key
+        assert (r.title, r.address) == (e["title"], e["address"]), key
+        assert r.lat == pytest.approx(e["lat"]) if e["lat"] is not None else r.lat is None
+
+
+def test_captures_match(spark, base):
+    expected = bf.captures(base)
+    got = {r.response_id: (r.captured, r.reason)
+           for r in archive.snapshot_capture(spark, base).collect()}
+    assert got == expected

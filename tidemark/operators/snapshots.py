@@ -39,9 +39,12 @@ def poll_timeline(polls: DataFrame) -> DataFrame:
     return (reports.select(*poll_cols, summary.alias("r"))
             .groupBy(*poll_cols)
             .agg(F.array_sort(F.collect_list("r")).alias("reports"))
+            .withColumn("_list", F.transform("reports", lambda r: F.struct(
+                r.getField("event_id"), r.getField("fingerprint"))))
             .withColumn("fingerprint", F.concat_ws(
-                ":", F.xxhash64(F.col("reports")).cast("string"),
-                F.hash(F.col("reports")).cast("string"), F.size("reports").cast("string"))))
+                ":", F.xxhash64(F.col("_list")).cast("string"),
+                F.hash(F.col("_list")).cast("string"), F.size("_list").cast("string")))
+            .drop("_list"))
 
 
 def _fold_expression(heartbeat_seconds: int) -> str:
