@@ -59,6 +59,11 @@ def newest_responses(spark: SparkSession, base_dir: str) -> DataFrame:
                    .alias("response_id")))
     rows = (responses.join(newest, ["feed_id", "response_id"], "left_semi")
             .dropDuplicates(["response_id"]))
+    return decode_newest(rows, feeds)
+
+
+def decode_newest(rows: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Decode each enabled feed's newest response and attach its zone and label."""
     return with_zone(decode_responses(rows), feeds).join(
         feeds.select("feed_id", "label"), "feed_id")
 
