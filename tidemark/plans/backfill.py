@@ -149,6 +149,11 @@ def time_probe_errors(pages: DataFrame) -> DataFrame:
                     "error"))
 
 
+def time_probe_errors_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidate time fields whose every page failed, one row per backfill run and field."""
+    return time_probe_errors(read_backfill_pages(spark, base_dir))
+
+
 def _json_key_part(v: Column) -> Column:
     return F.coalesce(F.when(is_number(v), number_text(v)).otherwise(F.to_json(v)), F.lit("null"))
 

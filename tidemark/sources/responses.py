@@ -58,7 +58,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     return (responses
             .withColumn("error_kind", kind)
             .withColumn("is_poll", F.col("error_kind").isNull())
-            .withColumn("_p", F.when(F.col("is_poll"), parsed))
+            .withColumn("_p", F.when(F.col("is_poll") | (F.col("error_kind") == "service"), parsed))
             .select(
                 *[c for c in responses.columns if c != "body"],
                 "is_poll", "error_kind",
