@@ -23,14 +23,40 @@ BODY_SCHEMA = ("struct<error: variant, "
                "features: array<struct<attributes: map<string, variant>, geometry: variant>>, "
                "exceededTransferLimit: variant>")
 
+# The same shape plus a field that receives the text of bodies that do not
+# decode, so one parse both decodes a body and tells whether it is valid.
+CHECKED_BODY_SCHEMA = BODY_SCHEMA[:-1] + ", _corrupt_record: string>"
+CORRUPT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 def failure_kind(body: Column) -> Column:
+    """Failure kind of a body on its own: missing, unparsable, service, or NULL for a poll."""
     keys = F.json_object_keys(body)
     return (F.when(body.isNull(), F.lit("missing"))
             .when(keys.isNull(), F.lit("unparsable"))
             .when(F.array_contains(keys, "error"), F.lit("service")))
 
 
+def body_status(body: Column, parsed: Column) -> Column:
+    """Failure kind, error code and error message of a body given its decoded struct.
+
+    The body was decoded once; only a body that does not fit the decode schema
+    is looked at again, to tell a non-object (unparsable) from an object
+    whose parts have unexpected types (still a poll or a service error).
+    """
+    kind = (F.when(body.isNull(), F.lit("missing"))
+            .when(parsed.getField("_corrupt_record").isNull(),
+                  F.when(parsed.getField("error").isNotNull(), F.lit("service")))
+            .otherwise(failure_kind(body)))
+    err = parsed.getField("error")
+    code = F.try_variant_get(err, "$.code", "variant")
+    message = F.try_variant_get(err, "$.message", "variant")
+    return F.struct(
+        kind.alias("error_kind"),
+        F.when(kind == "service", F.when(is_integer(code), F.variant_get(code, "$", "int")))
+        .alias("error_code"),
+        F.when(kind == "service", value_text(message)).alias("error_message"))
+
+
 def with_zone(df: DataFrame, feeds: DataFrame) -> DataFrame:
     """Attach each row's feed time zone (the default zone when the feed is unknown).
 
@@ -48,32 +74,21 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
     Adds is_poll, error_kind, error_code, error_message, features (empty
     array for an empty poll, NULL for a failure), feature_count and exceeded.
+    The status fields come out of a one-element ``inline`` so that later
+    filters on them stay above the decode instead of being copied below it,
+    which would decode every body again.
     """
-    kind = failure_kind(F.col("body"))
-    parsed = F.from_json(F.col("body"), BODY_SCHEMA)
-    err = F.col("_p.error")
-    code = F.try_variant_get(err, "$.code", "variant")
-    message = F.try_variant_get(err, "$.message", "variant")
-    exceeded_v = F.col("_p.exceededTransferLimit")
-    return (responses
-            .withColumn("error_kind", kind)
-            .withColumn("is_poll", F.col("error_kind").isNull())
-            .withColumn("_p", F.when(F.col("is_poll") | (F.col("error_kind") == "service"), parsed))
-            .select(
-                *[c for c in responses.columns if c != "body"],
-                "is_poll", "error_kind",
-                F.when(F.col("error_kind") == "service",
-                       F.when(is_integer(code), F.try_variant_get(code, "$", "int")))
-                .alias("error_code"),
-                F.when(F.col("error_kind") == "service", value_text(message)).alias("error_message"),
-                F.when(F.col("is_poll"), F.coalesce(F.col("_p.features"), F.array()))
-                .alias("features"),
-                F.when(F.col("is_poll"), F.coalesce(F.array_size(F.col("_p.features")), F.lit(0)))
-                .alias("feature_count"),
-                F.when(F.col("is_poll"),
-                       F.coalesce(F.try_variant_get(exceeded_v, "$", "boolean"), F.lit(False)))
-                .alias("exceeded"),
-            ))
+    keep = [c for c in responses.columns if c != "body"]
+    parsed = responses.select(*keep, "body",
+                              F.from_json("body", CHECKED_BODY_SCHEMA, CORRUPT_OPTIONS).alias("_p"))
+    status = parsed.select(*keep, "_p", F.inline(F.array(body_status(F.col("body"), F.col("_p")))))
+    is_poll = F.col("error_kind").isNull()
+    return status.select(
+        *keep, is_poll.alias("is_poll"), "error_kind", "error_code", "error_message",
+        F.when(is_poll, F.coalesce(F.col("_p.features"), F.array())).alias("features"),
+        F.when(is_poll, F.coalesce(F.array_size("_p.features"), F.lit(0))).alias("feature_count"),
+        F.when(is_poll, F.coalesce(F.try_variant_get(F.col("_p.exceededTransferLimit"), "$",
+                                                     "boolean"), F.lit(False))).alias("exceeded"))
 
 
 def located_responses(responses: DataFrame, feeds: DataFrame) -> DataFrame:
