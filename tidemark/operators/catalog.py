@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.polls import FEED_DAY, poll_order_key
-from tidemark.operators.reports import archive_reports
+from tidemark.operators.polls import FEED_DAY, poll_order_key, poll_rows, report_rows
 
 EVENT_KEY = FEED_DAY + ["event_id"]
 
@@ -22,25 +21,18 @@ PAYLOAD_FIELDS = ["title", "title_v", "address", "lat", "lon", "incident", "obje
                   "time_create_utc", "time_create_v", "time_create_utc_v", "type_v"]
 
 
-def observations(polls: DataFrame) -> DataFrame:
-    """Archive reports of feed-day clustered polls, one row per feature."""
-    features = polls.select(*FEED_DAY, "response_id", "run_ts",
-                            F.posexplode("features").alias("pos", "feature"))
-    return archive_reports(features, FEED_DAY + ["response_id", "run_ts"])
-
-
-def day_last_polls(polls: DataFrame) -> DataFrame:
+def day_last_polls(reports: DataFrame) -> DataFrame:
     """Per feed-day, the (run_ts, response_id) of its last poll and its poll count."""
-    return polls.groupBy(*FEED_DAY).agg(
+    return poll_rows(reports).groupBy(*FEED_DAY).agg(
         F.max(poll_order_key()).alias("day_last"),
         F.count(F.lit(1)).alias("polls"))
 
 
-def lifecycle_aggregate(obs: DataFrame) -> DataFrame:
-    """Aggregate observation rows into per-event lifecycle rows (without active)."""
+def lifecycle_aggregate(reports: DataFrame) -> DataFrame:
+    """Aggregate report rows into per-event lifecycle rows (without active)."""
     order = F.struct("run_ts", "response_id", "pos")
     payload = F.struct(*[F.col(c) for c in PAYLOAD_FIELDS])
-    return obs.groupBy(*EVENT_KEY).agg(
+    return report_rows(reports).groupBy(*EVENT_KEY).agg(
         F.min("run_ts").alias("first_seen"),
         F.max("run_ts").alias("last_seen"),
         F.count(F.lit(1)).alias("observations"),
@@ -54,42 +46,47 @@ def with_active(events: DataFrame, last_polls: DataFrame) -> DataFrame:
             .withColumn("active", F.col("last_key") == F.col("day_last")))
 
 
-def event_lifecycle_full(polls: DataFrame) -> DataFrame:
+def event_lifecycle_full(reports: DataFrame) -> DataFrame:
     """Lifecycle rows with the whole latest payload, active flag and day stamp."""
-    events = lifecycle_aggregate(observations(polls))
-    return with_active(events, day_last_polls(polls))
+    return with_active(lifecycle_aggregate(reports), day_last_polls(reports))
 
 
-def event_lifecycle(polls: DataFrame) -> DataFrame:
+def event_lifecycle(reports: DataFrame) -> DataFrame:
     """The daily event catalog, one row per feed, local day and event."""
-    return event_lifecycle_full(polls).select(
+    return event_lifecycle_full(reports).select(
         *EVENT_KEY, "first_seen", "last_seen", "observations",
         F.col("latest.title").alias("title"), F.col("latest.address").alias("address"),
         F.col("latest.lat").alias("lat"), F.col("latest.lon").alias("lon"), "active")
 
 
-def event_active_flag(polls: DataFrame) -> DataFrame:
-    full = event_lifecycle_full(polls)
+def event_active_flag(reports: DataFrame) -> DataFrame:
+    full = event_lifecycle_full(reports)
     return full.select(*EVENT_KEY, "last_seen",
                        F.col("day_last.run_ts").alias("day_last_poll"), "active")
 
 
-def catalog_change_detect(polls: DataFrame) -> DataFrame:
+def catalog_change_detect(reports: DataFrame) -> DataFrame:
+    """Per poll: does it change its feed-day's catalog apart from the run stamp?
+
+    True for the first poll of a feed-day, for a poll with reports, and for
+    the poll after one with reports (its events are now cleared).
+    """
     w = Window.partitionBy(*FEED_DAY).orderBy("run_ts", "response_id")
     prev = F.lag("feature_count").over(w)
-    changed = (F.row_number().over(w) == 1) | (F.col("feature_count") > 0) | F.coalesce(prev > 0, F.lit(False))
-    return polls.select("response_id", "feed_id", "run_ts", "local_date",
+    changed = ((F.row_number().over(w) == 1) | (F.col("feature_count") > 0)
+               | F.coalesce(prev > 0, F.lit(False)))
+    return poll_rows(reports).select("response_id", "feed_id", "run_ts", "local_date",
                         changed.alias("catalog_changed"))
 
 
-def catalog_daily_summary(polls: DataFrame) -> DataFrame:
+def catalog_daily_summary(reports: DataFrame) -> DataFrame:
     """Per feed-day: event and active counts, poll count and the catalog stamp."""
-    stamps = (catalog_change_detect(polls).where("catalog_changed")
+    stamps = (catalog_change_detect(reports).where("catalog_changed")
               .groupBy(*FEED_DAY).agg(F.max("run_ts").alias("last_archive_run")))
-    events = (event_lifecycle_full(polls).groupBy(*FEED_DAY)
+    events = (event_lifecycle_full(reports).groupBy(*FEED_DAY)
               .agg(F.count(F.lit(1)).alias("event_count"),
                    F.count_if(F.col("active")).alias("active_count")))
-    return (day_last_polls(polls)
+    return (day_last_polls(reports)
             .join(events, FEED_DAY, "left")
             .join(stamps, FEED_DAY, "left")
             .select(*FEED_DAY,
@@ -139,18 +136,16 @@ def multi_day_event_span(events: DataFrame) -> DataFrame:
 
 # Incremental maintenance ---------------------------------------------------
 
-def catalog_state(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
+def catalog_state(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stored catalog state built from scratch: (events, days).
 
     events carry the lifecycle aggregates and the latest payload; days carry
     each feed-day's last poll key, which doubles as the merge watermark.
     """
-    events = lifecycle_aggregate(observations(polls))
-    days = day_last_polls(polls)
-    return events, days
+    return lifecycle_aggregate(reports), day_last_polls(reports)
 
 
-def merge_catalog(events: DataFrame, days: DataFrame, new_polls: DataFrame
+def merge_catalog(events: DataFrame, days: DataFrame, new_reports: DataFrame
                   ) -> tuple[DataFrame, DataFrame]:
     """Merge new polls into a stored catalog state.
 
@@ -159,7 +154,7 @@ def merge_catalog(events: DataFrame, days: DataFrame, new_polls: DataFrame
     kept, last_seen and the payload come from the newest observation.
     """
     watermark = days.select(*FEED_DAY, F.col("day_last").alias("_merged"))
-    fresh = (new_polls.join(watermark, FEED_DAY, "left")
+    fresh = (new_reports.join(watermark, FEED_DAY, "left")
              .where(F.col("_merged").isNull() | (poll_order_key() > F.col("_merged")))
              .drop("_merged"))
     inc_events, inc_days = catalog_state(fresh)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.polls import FEED_DAY
-from tidemark.operators.reports import with_archive_report
 
 HEARTBEAT_SECONDS = 21_600
 
@@ -24,16 +23,14 @@ _OUT_TYPE = ("array<struct<response_id: bigint, run_ts: timestamp, fingerprint:
              "reason: string>>")
 
 
-def poll_timeline(polls: DataFrame) -> DataFrame:
+def poll_timeline(reports: DataFrame) -> DataFrame:
     """One row per poll with its canonical report summaries and list fingerprint.
 
-    Features are exploded so the report expressions run in generated code,
-    then gathered back per poll; the grouping keys extend the feed-day
-    clustering, so no shuffle is added. Empty polls keep an empty list.
+    ``reports`` are feed-day clustered report rows with fingerprints; the
+    per-poll grouping extends that clustering, so no shuffle is added. An
+    empty poll keeps an empty list.
     """
     poll_cols = [*FEED_DAY, "response_id", "run_ts", "feature_count", "exceeded"]
-    feats = polls.select(*poll_cols, F.posexplode_outer("features").alias("pos", "feature"))
-    reports = with_archive_report(feats, "feature", with_fingerprint=True)
     summary = F.when(F.col("pos").isNotNull(), F.struct(
         F.col("event_id"), F.col("pos").cast("int").alias("pos"), F.col("fingerprint")))
     return (reports.select(*poll_cols, summary.alias("r"))

@@ -18,6 +18,7 @@ from tidemark.functions.times import (mixed_time_ms, offset_minutes, repair_wall
                                       utc_text, zone_text)
 from tidemark.functions.values import value_text
 from tidemark.operators import catalog, snapshots
+from tidemark.operators.polls import poll_rows
 from tidemark.operators.reports import with_resolved
 from tidemark.plans import inputs
 from tidemark.sources import responses as resp
@@ -173,23 +174,23 @@ def feed_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
 # Feed-day jobs -------------------------------------------------------------
 
 def event_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog.event_lifecycle(inputs.clustered_polls(spark, base_dir))
+    return catalog.event_lifecycle(inputs.clustered_reports(spark, base_dir))
 
 
 def event_active_flag(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog.event_active_flag(inputs.clustered_polls(spark, base_dir))
+    return catalog.event_active_flag(inputs.clustered_reports(spark, base_dir))
 
 
 def catalog_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog.catalog_daily_summary(inputs.clustered_polls(spark, base_dir))
+    return catalog.catalog_daily_summary(inputs.clustered_reports(spark, base_dir))
 
 
 def catalog_change_detect(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog.catalog_change_detect(inputs.clustered_polls(spark, base_dir))
+    return catalog.catalog_change_detect(inputs.clustered_reports(spark, base_dir))
 
 
 def catalog_recency_rank(spark: SparkSession, base_dir: str) -> DataFrame:
-    full = catalog.event_lifecycle_full(inputs.clustered_polls(spark, base_dir))
+    full = catalog.event_lifecycle_full(inputs.clustered_reports(spark, base_dir))
     return catalog.catalog_recency_rank(full).select(
         "feed_id", "local_date", "event_id", "sort_key", "recency_rank")
 
@@ -199,8 +200,8 @@ def multi_day_event_span(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _decisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    polls = inputs.clustered_polls(spark, base_dir)
-    return snapshots.capture_decisions(snapshots.poll_timeline(polls))
+    reports = inputs.clustered_reports(spark, base_dir, with_fingerprint=True)
+    return snapshots.capture_decisions(snapshots.poll_timeline(reports))
 
 
 def snapshot_change_detect(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,7 +211,7 @@ def snapshot_change_detect(spark: SparkSession, base_dir: str) -> DataFrame:
 def day_rollover_detect(spark: SparkSession, base_dir: str) -> DataFrame:
     """First poll of each feed's local day (no fingerprints needed)."""
     from pyspark.sql import Window
-    polls = inputs.clustered_polls(spark, base_dir)
+    polls = poll_rows(inputs.clustered_reports(spark, base_dir))
     w = Window.partitionBy("feed_id", "local_date").orderBy("run_ts", "response_id")
     return polls.select("response_id", "feed_id", "run_ts", "local_date",
                         (F.row_number().over(w) == 1).alias("new_day"))
@@ -225,23 +226,23 @@ def capture_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_assemble(spark: SparkSession, base_dir: str) -> DataFrame:
-    polls = inputs.clustered_polls(spark, base_dir)
-    return snapshots.snapshot_records(snapshots.poll_timeline(polls))
+    reports = inputs.clustered_reports(spark, base_dir, with_fingerprint=True)
+    return snapshots.snapshot_records(snapshots.poll_timeline(reports))
 
 
 def snapshot_canonical_order(spark: SparkSession, base_dir: str) -> DataFrame:
-    polls = inputs.clustered_polls(spark, base_dir)
-    return snapshots.canonical_order(snapshots.poll_timeline(polls))
+    reports = inputs.clustered_reports(spark, base_dir, with_fingerprint=True)
+    return snapshots.canonical_order(snapshots.poll_timeline(reports))
 
 
 def catalog_rebuild_from_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lifecycles from captured polls only, beside those from every poll."""
-    polls = inputs.clustered_polls(spark, base_dir)
-    decisions = snapshots.capture_decisions(snapshots.poll_timeline(polls))
+    reports = inputs.clustered_reports(spark, base_dir, with_fingerprint=True)
+    decisions = snapshots.capture_decisions(snapshots.poll_timeline(reports))
     captured = decisions.where("captured").select("feed_id", "local_date", "response_id")
-    logged = polls.join(captured, ["feed_id", "local_date", "response_id"], "left_semi")
+    logged = reports.join(captured, ["feed_id", "local_date", "response_id"], "left_semi")
     rebuilt = catalog.event_lifecycle(logged)
-    full = catalog.event_lifecycle(polls).select(
+    full = catalog.event_lifecycle(reports).select(
         *catalog.EVENT_KEY, F.col("observations").alias("full_observations"),
         F.col("last_seen").alias("full_last_seen"))
     return (rebuilt.join(full, catalog.EVENT_KEY, "left")

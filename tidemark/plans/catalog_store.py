@@ -30,7 +30,7 @@ def catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     The split instant is the midpoint of the least and greatest poll time.
     The second merge replays the same polls and must change nothing.
     """
-    polls = inputs.clustered_polls(spark, base_dir)
+    polls = inputs.clustered_reports(spark, base_dir)
     bounds = polls.agg(F.min("run_ts").alias("lo"), F.max("run_ts").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         events, days = catalog.catalog_state(polls)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import local_date
-from tidemark.operators.polls import feed_day_polls
+from tidemark.operators.polls import feed_day_reports
 from tidemark.operators.reports import with_archive_report
 from tidemark.sources.responses import decode_responses, with_zone
 from tidemark.sources.tables import read_feeds, read_responses
@@ -20,9 +20,11 @@ def responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_responses(spark, base_dir)
 
 
-def clustered_polls(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct polls with zone and local_date, hash-clustered by feed-day."""
-    return feed_day_polls(responses(spark, base_dir), feeds(spark, base_dir))
+def clustered_reports(spark: SparkSession, base_dir: str, with_fingerprint: bool = False,
+                      with_attributes: bool = False) -> DataFrame:
+    """Report rows of every distinct poll, hash-clustered by feed-day."""
+    return feed_day_reports(responses(spark, base_dir), feeds(spark, base_dir),
+                            with_fingerprint=with_fingerprint, with_attributes=with_attributes)
 
 
 def decoded(spark: SparkSession, base_dir: str, with_local_date: bool = False) -> DataFrame:

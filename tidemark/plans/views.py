@@ -228,7 +228,7 @@ def archived_events(events_full: DataFrame, feeds: DataFrame, keep: tuple[str, .
 
 
 def _archived(spark: SparkSession, base_dir: str) -> DataFrame:
-    full = catalog.event_lifecycle_full(inputs.clustered_polls(spark, base_dir))
+    full = catalog.event_lifecycle_full(inputs.clustered_reports(spark, base_dir))
     return archived_events(full, inputs.feeds(spark, base_dir))
 
 
@@ -254,7 +254,7 @@ def report_listing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def archive_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every polled date's located events per feed, with recency rank and listing text."""
-    polls = inputs.clustered_polls(spark, base_dir)
+    polls = inputs.clustered_reports(spark, base_dir)
     ranked = catalog.catalog_recency_rank(catalog.event_lifecycle_full(polls))
     rows = with_listing(archived_events(ranked, inputs.feeds(spark, base_dir),
                                         keep=("recency_rank",)))
@@ -263,14 +263,14 @@ def archive_view(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def archive_view_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    events = catalog.event_lifecycle(inputs.clustered_polls(spark, base_dir))
+    events = catalog.event_lifecycle(inputs.clustered_reports(spark, base_dir))
     located = events.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     return located.groupBy("feed_id", "local_date").agg(
         F.count(F.lit(1)).alias("unique_events"), F.count_if("active").alias("active_events"))
 
 
 def report_extent(spark: SparkSession, base_dir: str) -> DataFrame:
-    events = catalog.event_lifecycle(inputs.clustered_polls(spark, base_dir))
+    events = catalog.event_lifecycle(inputs.clustered_reports(spark, base_dir))
     located = events.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     return located.groupBy("feed_id", "local_date").agg(
         F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import catalog
-from tidemark.operators.polls import FEED_DAY, feed_day_polls, poll_order_key
+from tidemark.operators.polls import FEED_DAY, feed_day_reports, poll_order_key
 from tidemark.streaming.common import (complete_versions, mark_complete, read_landed_stream,
                                        read_or_none, run_available, version_path)
 
@@ -30,7 +30,7 @@ def latest_state(spark: SparkSession, out_dir: str, before: int | None = None):
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, feeds: DataFrame,
                 out_dir: str) -> None:
-    polls = feed_day_polls(batch, feeds)
+    polls = feed_day_reports(batch, feeds)
     previous = latest_state(spark, out_dir, before=batch_id)
     if previous is None:
         events, days = catalog.catalog_state(polls)
@@ -59,13 +59,13 @@ def final_catalog(spark: SparkSession, out_dir: str, landed: DataFrame, feeds: D
     """The stored catalog with feed-days that saw late polls rebuilt from all landed polls."""
     state = latest_state(spark, out_dir)
     if state is None:
-        return catalog.catalog_rows(*catalog.catalog_state(feed_day_polls(landed.limit(0), feeds)))
+        return catalog.catalog_rows(*catalog.catalog_state(feed_day_reports(landed.limit(0), feeds)))
     events, days = state
     late = read_or_none(spark, out_dir + "/late")
     rows = catalog.catalog_rows(events, days)
     if late is None:
         return rows
     late_days = late.select(*FEED_DAY).distinct()
-    polls = feed_day_polls(landed, feeds).join(late_days, FEED_DAY, "left_semi")
+    polls = feed_day_reports(landed, feeds).join(late_days, FEED_DAY, "left_semi")
     rebuilt = catalog.catalog_rows(*catalog.catalog_state(polls))
     return rows.join(late_days, FEED_DAY, "left_anti").unionByName(rebuilt)
