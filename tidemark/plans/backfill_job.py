@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import backfill as bf
 from tidemark.session import checkpoint_root, scratch_path
-from tidemark.sources.responses import failure_kind
 from tidemark.sources.tables import read_backfill_pages, read_layer_metadata, read_feeds
 
 REPORT_COLUMNS = ["page_id", "pos", "object_id", "title", "address", "time_create", "lat", "lon"]

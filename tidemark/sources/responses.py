@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import local_date
 from tidemark.functions.values import is_integer, value_text
 from tidemark.session import DEFAULT_ZONE
 
@@ -91,14 +90,6 @@ def decode_responses(responses: DataFrame) -> DataFrame:
                                                      "boolean"), F.lit(False))).alias("exceeded"))
 
 
-def located_responses(responses: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Decoded responses with the feed zone and the poll's local date."""
-    return (with_zone(decode_responses(responses), feeds)
-            .withColumn("local_date", local_date(F.col("run_ts"), F.col("zone"))))
-
-
-def polls_only(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("is_poll"))
 
 
 def quarantine(responses: DataFrame) -> DataFrame:
@@ -109,11 +100,6 @@ def quarantine(responses: DataFrame) -> DataFrame:
             .dropDuplicates(["response_id"]))
 
 
-def features_of(decoded: DataFrame, *keep: str) -> DataFrame:
-    """One row per feature of each poll: ``keep`` columns, pos and the feature struct."""
-    return (decoded.where(F.col("is_poll"))
-            .select(*keep, F.posexplode("features").alias("pos", "feature")))
-
 
 def flatten(responses: DataFrame) -> DataFrame:
     """One row per returned feature of every poll; an empty poll keeps one row."""

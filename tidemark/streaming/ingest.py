@@ -59,16 +59,3 @@ def ingested_responses(spark: SparkSession, out_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def ingested_as_responses(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Ingested polls and failures back in the landed-response shape (failures without body)."""
-    polls = spark.read.parquet(out_dir + "/polls").select(
-        "response_id", "feed_id", "run_ts", "landed_ts", F.lit(200).alias("http_status"), "body")
-    errors = read_or_none(spark, out_dir + "/errors")
-    if errors is None:
-        return polls
-    failed = errors.select("response_id", "feed_id", "run_ts", "landed_ts",
-                           F.lit(None).cast("int").alias("http_status"),
-                           F.lit(None).cast("string").alias("body"))
-    return polls.unionByName(failed)
