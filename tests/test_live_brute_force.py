@@ -1,0 +1,101 @@
+"""The live view agrees with a direct Python statement of its rules on real tables."""
+
+import math
+import re
+from datetime import datetime, timezone
+from zoneinfo import ZoneInfo
+
+import pytest
+
+from tests import brute_force as bf
+from tidemark.plans import views
+
+LIVE = {
+    "title": ["CommonName", "commonname", "Type", "type", "Description", "description",
+              "Address", "address"],
+    "address": ["Address", "address", "Location", "location", "Street", "street", "Block", "block"],
+    "time": ["TimeCreate", "timecreate", "CreateDate", "created_date", "Created", "created",
+             "Updated", "LastUpdate"],
+    "id": ["OBJECTID", "ObjectId", "objectid", "FID"],
+}
+SPACE = re.compile("[\t\n\x0b\f\r \u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff]+")
+ISO = re.compile(r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$")
+
+
+def clean(v):
+    return SPACE.sub(" ", "" if v is None else v).strip(" ")
+
+
+def raw_ms(v):
+    if bf.is_num(v):
+        return math.floor(v * 1000 if v < 1e10 else v)
+    if isinstance(v, str):
+        m = ISO.match(v)
+        if not m:
+            return None
+        frac = (m.group(3) or ".")[1:4].ljust(3, "0")
+        zone = m.group(4) or "Z"
+        zone = "+00:00" if zone == "Z" else zone
+        try:
+            t = datetime.fromisoformat(f"{m.group(1)}T{m.group(2)}.{frac}{zone}")
+        except ValueError:
+            return None
+        return int(t.timestamp() * 1000)
+    return None
+
+
+def offset_ms(ms, zone):
+    local = datetime.fromtimestamp(ms / 1000, tz=timezone.utc).astimezone(ZoneInfo(zone))
+    return round(local.utcoffset().total_seconds() / 60) * 60000
+
+
+def repaired(ms, zone):
+    if ms is None:
+        return None
+    return ms - offset_ms(ms - offset_ms(ms, zone), zone)
+
+
+def js_num(d):
+    return str(int(d)) if d == int(d) else repr(d)
+
+
+def expected_live(base):
+    feeds = {f["feed_id"]: f for f in bf.load(base, "feeds") if f["enabled"]}
+    newest = {}
+    for r in bf.distinct_responses(base):
+        if r["feed_id"] in feeds:
+            key = (r["run_ts"], r["response_id"])
+            if r["feed_id"] not in newest or key > newest[r["feed_id"]][0]:
+                newest[r["feed_id"]] = (key, r)
+    out = {}
+    for feed_id, (_, r) in newest.items():
+        kind, d = bf.classify(r["body"])
+        if kind is not None:
+            continue
+        feed = feeds[feed_id]
+        zone = feed["timezone"] or bf.DEFAULT_ZONE
+        for pos, f in enumerate(bf.features_of(d)):
+            f = f if isinstance(f, dict) else {}
+            attrs = f.get("attributes") if isinstance(f.get("attributes"), dict) else {}
+            lat, lon = bf.point(f.get("geometry"))
+            if lat is None:
+                continue
+            title = bf.first_present(attrs, LIVE["title"])
+            ident = bf.first_present(attrs, LIVE["id"])
+            out[(feed_id, pos)] = {
+                "title": clean(bf.text(title) if title else feed["label"]),
+                "address": clean(bf.text(bf.first_present(attrs, LIVE["address"]))),
+                "id": bf.text(ident) if ident else f"{feed_id}-{js_num(lat)}-{js_num(lon)}",
+                "time_ms": repaired(raw_ms(bf.first_present(attrs, LIVE["time"])), zone),
+            }
+    return out
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_normalize_live_matches(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    want = expected_live(base)
+    got = {(r.feed_id, r.pos): {"title": r.title, "address": r.address, "id": r.id,
+                                "time_ms": r.time_ms}
+           for r in views.normalize_live(spark, base).collect()}
+    assert got == want
