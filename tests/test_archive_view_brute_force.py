@@ -1,0 +1,71 @@
+"""The archive view agrees with a direct Python statement of its rules on real tables."""
+
+from datetime import datetime, timezone
+from zoneinfo import ZoneInfo
+
+import pytest
+
+from tests import brute_force as bf
+from tests.brute_force import clean, raw_ms, repaired
+from tidemark.plans import archive, views
+
+
+def sort_key(raw):
+    value = raw["time_create_utc"] or raw["time_create"] or 0
+    return int(value) if bf.is_num(value) else 0
+
+
+def local_text(ms, zone):
+    t = datetime.fromtimestamp(ms / 1000, tz=timezone.utc).astimezone(ZoneInfo(zone))
+    hour = t.hour % 12 or 12
+    return f"{t.month}/{t.day}/{t.year}, {hour}:{t.minute:02d}:{t.second:02d} {'AM' if t.hour < 12 else 'PM'}"
+
+
+def expected(base):
+    feeds = {f["feed_id"]: f for f in bf.load(base, "feeds")}
+    events = bf.lifecycle(base)
+    ranks = {}
+    days = {}
+    for key, e in events.items():
+        days.setdefault(key[:2], []).append((-sort_key(e["raw"]), e["first_seen"], key[2]))
+    for day, rows in days.items():
+        for i, (_, _, event_id) in enumerate(sorted(rows), start=1):
+            ranks[day + (event_id,)] = i
+    out = {}
+    for key, e in events.items():
+        if e["lat"] is None or e["lon"] is None:
+            continue
+        raw = e["raw"]
+        feed = feeds.get(key[0], {})
+        zone = feed.get("timezone") or bf.DEFAULT_ZONE
+        title = raw["title"] if raw["title"] else raw["Type"] if raw["Type"] else "Flood report"
+        ms = repaired(raw_ms(raw["time_create"]), zone)
+        address = clean(bf.text(raw["address"]))
+        shown = local_text(ms, zone) if ms is not None else (bf.text(raw["time_create"]) or "")
+        out[key] = {
+            "recency_rank": ranks[key], "title": clean(bf.text(title)), "address": address,
+            "time_ms": ms, "active": e["active"], "observations": e["observations"],
+            "place_text": address or feed.get("label") or "",
+            "time_text": shown or "Time unavailable",
+            "status_text": "Active at last capture" if e["active"] else "Cleared",
+        }
+    return out
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_archive_view_matches(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    want = expected(base)
+    listing = {(r.feed_id, r.local_date, r.event_id): r.time_text
+               for r in views.report_listing(spark, base).collect()}
+    got = {}
+    for r in views.archive_view(spark, base).collect():
+        key = (r.feed_id, r.local_date, r.event_id)
+        got[key] = {c: getattr(r, c) for c in ["recency_rank", "title", "address", "time_ms",
+                                               "active", "observations", "place_text",
+                                               "status_text"]}
+        got[key]["time_text"] = listing[key]
+    assert got == want
+    ranks = {(r.feed_id, r.local_date, r.event_id): r.recency_rank
+             for r in archive.catalog_recency_rank(spark, base).collect()}
+    assert all(ranks[k] == v["recency_rank"] for k, v in want.items())

@@ -1,13 +1,9 @@
 """The live view agrees with a direct Python statement of its rules on real tables."""
 
-import math
-import re
-from datetime import datetime, timezone
-from zoneinfo import ZoneInfo
-
 import pytest
 
 from tests import brute_force as bf
+from tests.brute_force import clean, js_num, raw_ms, repaired
 from tidemark.plans import views
 
 LIVE = {
@@ -18,47 +14,6 @@ LIVE = {
              "Updated", "LastUpdate"],
     "id": ["OBJECTID", "ObjectId", "objectid", "FID"],
 }
-SPACE = re.compile("[\t\n\x0b\f\r \u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff]+")
-ISO = re.compile(r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$")
-
-
-def clean(v):
-    return SPACE.sub(" ", "" if v is None else v).strip(" ")
-
-
-def raw_ms(v):
-    if bf.is_num(v):
-        return math.floor(v * 1000 if v < 1e10 else v)
-    if isinstance(v, str):
-        m = ISO.match(v)
-        if not m:
-            return None
-        frac = (m.group(3) or ".")[1:4].ljust(3, "0")
-        zone = m.group(4) or "Z"
-        zone = "+00:00" if zone == "Z" else zone
-        try:
-            t = datetime.fromisoformat(f"{m.group(1)}T{m.group(2)}.{frac}{zone}")
-        except ValueError:
-            return None
-        return int(t.timestamp() * 1000)
-    return None
-
-
-def offset_ms(ms, zone):
-    local = datetime.fromtimestamp(ms / 1000, tz=timezone.utc).astimezone(ZoneInfo(zone))
-    return round(local.utcoffset().total_seconds() / 60) * 60000
-
-
-def repaired(ms, zone):
-    if ms is None:
-        return None
-    return ms - offset_ms(ms - offset_ms(ms, zone), zone)
-
-
-def js_num(d):
-    return str(int(d)) if d == int(d) else repr(d)
-
-
 def expected_live(base):
     feeds = {f["feed_id"]: f for f in bf.load(base, "feeds") if f["enabled"]}
     newest = {}
