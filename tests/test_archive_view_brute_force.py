@@ -1,12 +1,9 @@
 """The archive view agrees with a direct Python statement of its rules on real tables."""
 
-from datetime import datetime, timezone
-from zoneinfo import ZoneInfo
-
 import pytest
 
 from tests import brute_force as bf
-from tests.brute_force import clean, raw_ms, repaired
+from tests.brute_force import clean, local_text, raw_ms, repaired
 from tidemark.plans import archive, views
 
 
@@ -15,12 +12,6 @@ def sort_key(raw):
     return int(value) if bf.is_num(value) else 0
 
 
-def local_text(ms, zone):
-    t = datetime.fromtimestamp(ms / 1000, tz=timezone.utc).astimezone(ZoneInfo(zone))
-    hour = t.hour % 12 or 12
-    return f"{t.month}/{t.day}/{t.year}, {hour}:{t.minute:02d}:{t.second:02d} {'AM' if t.hour < 12 else 'PM'}"
-
-
 def expected(base):
     feeds = {f["feed_id"]: f for f in bf.load(base, "feeds")}
     events = bf.lifecycle(base)

@@ -1,0 +1,75 @@
+"""Metadata, schema checks and export times agree with a direct Python statement."""
+
+from datetime import timezone
+
+import pytest
+
+from tests import brute_force as bf
+from tests.brute_force import local_text, raw_ms, repaired
+from tidemark.plans import archive, audit, backfill
+
+
+def newest_metadata(base):
+    newest = {}
+    for m in bf.load(base, "layer_metadata"):
+        kind, d = bf.classify(m["body"])
+        if kind is not None:
+            continue
+        key = (m["fetched_ts"], m["fetch_id"])
+        if m["feed_id"] not in newest or key > newest[m["feed_id"]][0]:
+            newest[m["feed_id"]] = (key, m["fetch_id"], d)
+    return {f: (fid, d) for f, (_, fid, d) in newest.items()}
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_layer_fields_and_schema_check(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    meta = newest_metadata(base)
+    want = {}
+    for feed_id, (fetch_id, d) in meta.items():
+        fields = d.get("fields") if isinstance(d.get("fields"), list) else []
+        for i, f in enumerate(fields):
+            want[(feed_id, i)] = (fetch_id, f.get("name"), f.get("alias"))
+        if not fields:
+            want[(feed_id, None)] = (fetch_id, None, None)
+    got = {(r.feed_id, r.field_pos): (r.fetch_id, r.field_name, r.field_alias)
+           for r in backfill.layer_schema_catalog(spark, base).collect()}
+    assert got == want
+
+    counts = {}
+    for p in bf.polls(base):
+        for r in p["reports"]:
+            for k, v in r["attributes"].items():
+                c = counts.setdefault((p["feed_id"], k), [0, 0])
+                c[0] += 1
+                c[1] += v is None
+    names = {f: [x.get("name") for x in (d.get("fields") or [])] for f, (_, d) in meta.items()}
+    want_check = {}
+    for (feed_id, attr), (n, nulls) in counts.items():
+        declared = names.get(feed_id)
+        want_check[(feed_id, attr)] = (
+            n, nulls, None if declared is None else attr in declared,
+            None if declared is None else any((x or "").lower() == attr.lower() for x in declared))
+    got_check = {(r.feed_id, r.attribute): (r.observations, r.null_values, r.declared,
+                                            r.declared_ignoring_case)
+                 for r in audit.attribute_schema_check(spark, base).collect()}
+    assert got_check == want_check
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_export_times(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    zones = bf.zones(base)
+    want = {}
+    for p in bf.polls(base):
+        zone = zones.get(p["feed_id"]) or bf.DEFAULT_ZONE
+        run = bf.utc(p["run_ts"]).astimezone(timezone.utc)
+        for r in p["reports"]:
+            ms = repaired(raw_ms(r["raw"]["time_create"]), zone)
+            shown = local_text(ms, zone) if ms is not None else (r["time_create"] or "")
+            want[(p["response_id"], r["pos"])] = (run.strftime("%Y-%m-%d %H:%M:%S"), shown)
+    rows = archive.time_export_columns(spark, base).collect()
+    got = {(r.response_id, r.pos): (r.run_second, r.local_text) for r in rows}
+    assert got == want
+    for r in rows:
+        assert r.run_iso.endswith("Z") and r.run_iso[:19].replace("T", " ") == r.run_second
