@@ -49,3 +49,37 @@ def test_captures_match(spark, base):
     got = {r.response_id: (r.captured, r.reason)
            for r in archive.snapshot_capture(spark, base).collect()}
     assert got == expected
+
+
+def test_multi_day_span_matches(spark, base):
+    spans = {}
+    for (feed_id, day, event_id), e in bf.lifecycle(base).items():
+        spans.setdefault((feed_id, event_id), []).append((day, e))
+    want = {}
+    for key, days in spans.items():
+        days.sort(key=lambda d: d[0])
+        want[key] = (days[0][0], days[-1][0], len(days), sum(e["observations"] for _, e in days),
+                     days[-1][1]["active"])
+    got = {(r.feed_id, r.event_id): (r.first_date, r.last_date, r.days, r.observations, r.active_now)
+           for r in archive.multi_day_event_span(spark, base).collect()}
+    assert got == want
+
+
+def test_rebuild_from_log_matches(spark, base):
+    captured = {rid for rid, (flag, _) in bf.captures(base).items() if flag}
+    events, last_poll = {}, {}
+    for p in bf.polls(base):
+        if p["response_id"] not in captured:
+            continue
+        day = (p["feed_id"], p["local_date"])
+        last_poll[day] = p["response_id"]
+        for r in p["reports"]:
+            e = events.setdefault(day + (r["event_id"],), {"observations": 0})
+            e["observations"] += 1
+            e["last_response"] = p["response_id"]
+    full = bf.lifecycle(base)
+    want = {k: (e["observations"], e["last_response"] == last_poll[k[:2]], full[k]["observations"])
+            for k, e in events.items()}
+    got = {(r.feed_id, r.local_date, r.event_id): (r.observations, r.active, r.full_observations)
+           for r in archive.catalog_rebuild_from_log(spark, base).collect()}
+    assert got == want
