@@ -83,3 +83,29 @@ def test_rebuild_from_log_matches(spark, base):
     got = {(r.feed_id, r.local_date, r.event_id): (r.observations, r.active, r.full_observations)
            for r in archive.catalog_rebuild_from_log(spark, base).collect()}
     assert got == want
+
+
+def test_snapshot_records_and_reason_counts_match(spark, base):
+    polls = bf.polls(base)
+    want = {p["response_id"]: (p["local_date"], len(p["reports"]),
+                               [r["event_id"] for r in sorted(p["reports"],
+                                                              key=lambda r: (r["event_id"], r["pos"]))])
+            for p in polls}
+    got = {r.response_id: (r.local_date, r.feature_count, list(r.report_event_ids))
+           for r in archive.snapshot_assemble(spark, base).collect()}
+    assert got == want
+    decisions = bf.captures(base)
+    counts = {}
+    for p in polls:
+        c = counts.setdefault(p["feed_id"], [0, 0, 0, 0, 0, 0])
+        captured, reason = decisions[p["response_id"]]
+        c[0] += 1
+        c[1] += not p["reports"]
+        c[2] += captured
+        c[3] += reason == "change"
+        c[4] += reason == "new_day"
+        c[5] += reason == "heartbeat"
+    got_counts = {r.feed_id: [r.polls, r.empty_polls, r.captures, r.by_change, r.by_new_day,
+                              r.by_heartbeat]
+                  for r in archive.capture_reason_counts(spark, base).collect()}
+    assert got_counts == counts
