@@ -54,3 +54,31 @@ def test_normalize_live_matches(spark, request, tables):
                                 "time_ms": r.time_ms}
            for r in views.normalize_live(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_live_union_and_counts_match(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    enabled = {f["feed_id"] for f in bf.load(base, "feeds") if f["enabled"]}
+    newest = {}
+    for r in bf.distinct_responses(base):
+        if r["feed_id"] in enabled:
+            key = (r["run_ts"], r["response_id"])
+            if r["feed_id"] not in newest or key > newest[r["feed_id"]][0]:
+                newest[r["feed_id"]] = (key, r)
+    union, counts = set(), {}
+    for feed_id, (_, r) in newest.items():
+        kind, d = bf.classify(r["body"])
+        if kind is not None:
+            counts[feed_id] = (True, None, None)
+            continue
+        feats = bf.features_of(d)
+        located = sum(bf.point((f if isinstance(f, dict) else {}).get("geometry"))[0] is not None
+                      for f in feats)
+        counts[feed_id] = (False, len(feats), located)
+        union |= {(feed_id, r["response_id"], pos) for pos in range(len(feats))}
+    got_union = {(r.feed_id, r.response_id, r.pos) for r in views.feed_union(spark, base).collect()}
+    assert got_union == union
+    got_counts = {r.feed_id: (r.failed, r.layer_count, r.located_count)
+                  for r in views.live_feed_counts(spark, base).collect()}
+    assert got_counts == counts
