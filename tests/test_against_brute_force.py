@@ -109,3 +109,24 @@ def test_snapshot_records_and_reason_counts_match(spark, base):
                               r.by_heartbeat]
                   for r in archive.capture_reason_counts(spark, base).collect()}
     assert got_counts == counts
+
+
+def test_flatten_matches(spark, base):
+    want = {}
+    for r in bf.distinct_responses(base):
+        kind, d = bf.classify(r["body"])
+        if kind is not None:
+            continue
+        feats = bf.features_of(d)
+        if not feats:
+            want[(r["response_id"], None)] = (None, None, None, 0)
+        for pos, f in enumerate(feats):
+            f = f if isinstance(f, dict) else {}
+            attrs = f.get("attributes") if isinstance(f.get("attributes"), dict) else {}
+            want[(r["response_id"], pos)] = (len(attrs), list(attrs),
+                                             isinstance(f.get("geometry"), dict), len(feats))
+    got = {(r.response_id, r.pos): (r.attribute_count,
+                                     None if r.attribute_keys is None else list(r.attribute_keys),
+                                     r.has_geometry, r.feature_count)
+           for r in archive.response_flatten(spark, base).collect()}
+    assert got == want
