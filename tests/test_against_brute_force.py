@@ -130,3 +130,23 @@ def test_flatten_matches(spark, base):
                                      r.has_geometry, r.feature_count)
            for r in archive.response_flatten(spark, base).collect()}
     assert got == want
+
+
+def test_alias_resolve_matches(spark, base):
+    def first_key(attrs, names):
+        for n in names:
+            v = attrs.get(n)
+            if v is not None and not (isinstance(v, str) and v == ""):
+                return n
+        return None
+
+    fields = ["title", "address", "time_create", "object_id", "incident", "time_create_utc"]
+    want = {}
+    for p in bf.polls(base):
+        for r in p["reports"]:
+            attrs = r["attributes"]
+            want[(p["response_id"], r["pos"])] = tuple(
+                x for f in fields for x in (r[f], first_key(attrs, bf.ARCHIVE[f])))
+    got = {(r.response_id, r.pos): tuple(x for f in fields for x in (r[f], r[f + "_key"]))
+           for r in archive.alias_resolve(spark, base).collect()}
+    assert got == want
