@@ -68,10 +68,11 @@ def text_groups(offsets: np.ndarray, most: int = GROUP_BYTES) -> Iterator[tuple[
 
 
 @cache
-def _byte_values() -> np.ndarray:
-    """A random 64-bit value for each byte; capital ASCII letters share those of small ones."""
+def _byte_values(folded: bool) -> np.ndarray:
+    """A random 64-bit value for each byte; if folded, capital ASCII letters share those of small ones."""
     values = np.random.default_rng(20).integers(1, 2**63, 256, np.uint64)
-    values[65:91] = values[97:123]
+    if folded:
+        values[65:91] = values[97:123]
     return values
 
 
@@ -93,12 +94,21 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+class RunHasher:
+    """Hashes of any runs of bytes in some data, each in constant time."""
+
+    def __init__(self, data: np.ndarray, folded: bool = True):
+        up, self.down = _powers(1 << max(20, len(data).bit_length()))
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_byte_values(folded)[data] * up[:len(data)], out=self.total[1:])
+
+    def __call__(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        return scramble((self.total[ends] - self.total[starts]) * self.down[starts])
+
+
 def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each run of bytes from a start to its end, ignoring the case of A to Z."""
-    up, down = _powers(1 << max(20, len(data).bit_length()))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values()[data] * up[:len(data)], out=total[1:])
-    return scramble((total[ends] - total[starts]) * down[starts])
+    return RunHasher(data)(starts, ends)
 
 
 def word_groups(column: pa.Array, inside: np.ndarray = SPACED) -> Iterator[Words]:
