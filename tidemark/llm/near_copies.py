@@ -6,13 +6,14 @@ rarest tokens, so the steps are:
 
 1. Count in how many classes each token occurs. Tokens of one class alone are dropped; a
    class that has too many of them to reach the similarity is done.
-2. Compare each remaining class with the first and last class of each of its rarest
-   tokens. The links found partition similar texts into groups.
-3. Cut groups into blocks and keep the union of each block's tokens. A class that shares a
-   rare token with another group is first compared with these unions, and only blocks that
-   it could link to are opened and compared text by text.
-
-Groups that are connected need no further comparison, so thousands of copies of one text
+2. Compare each remaining class with two other classes for each of its rarest tokens. The
+   links found connect most similar texts.
+3. Partition the classes into groups of similar ones and keep the union of the tokens of
+   every block of a group. A class that shares a rare token with a group is first compared
+   with these unions, and only blocks that it could link to are opened and compared text
+   by text, save texts that are connected already.
+
+So thousands of copies of one text
 cost no more than their number. The result is that of comparing all pairs. Tokens are
 known by hashes of 32 bits and more: a pair whose overlap is just one token short links
 wrongly with a chance of about one in ten thousand.
@@ -37,7 +38,8 @@ WORDS = 5
 PERCENT = 75
 #: Tokens counted together in one group, about 50 bytes each while it is sorted.
 TOKENS_PER_BUCKET = 2_000_000
-BLOCK_CLASSES = 32
+#: Classes whose tokens are united; also the size from which a component is a group of its own.
+GROUP_CLASSES = 32
 
 
 def token_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -187,31 +189,45 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return possible.join(a, "a").join(b, "b").filter(_similar(common, F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
 
-def _links_across_groups(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links between classes of different groups: bound each against the other group's token unions, then compare."""
-    member = stored(sets.join(groups.withColumnRenamed("node", "class"), "class", "left")
-                    .withColumn("group", F.coalesce("component", "class")).drop("component"), "members")
-    rare = member.select("class", "group", F.explode("rare").alias("token"))
-    met = rare.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high").select("token")
-    open_tokens = stored(rare.join(met, "token"), "tokens")
+def _grouped(sets: DataFrame, links: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each class with its component so far and its group: a large component, or small ones of one family together."""
+    family = (sets.select("class", F.explode("rare").alias("token")).join(tokens.select("token", "low"), "token")
+              .groupBy("class").agg(F.min("low").alias("family")))
+    member = (sets.join(components(links).withColumnRenamed("node", "class"), "class", "left").join(family, "class")
+              .withColumn("component", F.coalesce("component", "class")))
+    whole = member.groupBy("component").agg(F.count("*").alias("size"), F.min("family").alias("family"))
+    large = F.col("size") >= GROUP_CLASSES
+    small = whole.filter(~large).groupBy("family").agg(F.sum("size").alias("together"))
+    part = F.pmod(F.xxhash64("component"), F.ceil(F.col("together") / GROUP_CLASSES))
+    group = F.when(large, F.col("component")).otherwise(F.xxhash64("family", part))
+    placed = whole.join(small, "family", "left").select("component", group.alias("group"), large.alias("large"))
+    return stored(member.drop("family").join(placed, "component"), "members")
+
+
+def _links_across_groups(member: DataFrame, percent: int) -> DataFrame:
+    """Links between components: bound each class against the token unions of groups, then compare.
+
+    Of two groups that share a rare token, the classes of the smaller one ask and the blocks
+    of the larger one are opened.
+    """
     sizes = member.groupBy("group").agg(F.count("*").alias("members"))
-    sides = open_tokens.select("token", "group").distinct().join(sizes, "group")
-    rank = F.struct("members", "group")
-    queries = (open_tokens.join(sizes, "group").select("token", "class", rank.alias("own"))
-               .join(sides.select("token", F.col("group").alias("other"), rank.alias("theirs")), "token")
-               .filter("own < theirs").select("class", "other").distinct())
-    item = F.struct("class", "n", "tokens")
-    cut = F.pmod(F.xxhash64("class"), F.ceil(F.col("members") / BLOCK_CLASSES))
-    blocks = (member.join(sizes, "group").groupBy(F.col("group").alias("other"), cut.alias("block"))
-              .agg(F.collect_list(item).alias("items")))
-    blocks = blocks.withColumn("union", F.array_distinct(F.flatten("items.tokens")))
-    bounded = (queries.join(member.select("class", "n", "tokens"), "class").join(blocks, "other")
-               .filter(100 * F.size(F.array_intersect("tokens", "union")) >= percent * F.col("n")))
-    opened = bounded.select("class", "n", "tokens", F.explode("items").alias("item"))
-    common = F.size(F.array_intersect("tokens", "item.tokens"))
-    return (opened.filter(F.least("n", "item.n") * 100 >= percent * F.greatest("n", "item.n"))
-            .filter(_similar(common, F.col("n"), F.col("item.n"), percent))
-            .select(F.col("class").alias("a"), F.col("item.class").alias("b")))
+    rare = member.join(sizes, "group").select("class", F.struct("members", "group").alias("rank"), "large", F.explode("rare").alias("token"))
+    held = rare.select("token", F.col("rank").alias("theirs")).distinct()
+    queries = (rare.join(held, "token").filter((F.col("rank") < F.col("theirs")) | (F.col("rank") == F.col("theirs")) & ~F.col("large"))
+               .select("class", F.col("theirs.group").alias("group")).distinct())
+    cut = F.pmod(F.xxhash64("class"), F.ceil(F.col("members") / GROUP_CLASSES))
+    blocks = (member.join(sizes, "group").groupBy("group", cut.alias("block"))
+              .agg(F.collect_list(F.struct("class", "component", "n", "tokens")).alias("items")))
+    blocks = blocks.withColumn("union", F.array_distinct(F.flatten("items.tokens"))).drop("block")
+    met = queries.join(member.select("class", "component", "n", "tokens"), "class").join(blocks, "group")
+    opened = met.filter(100 * F.size(F.array_intersect("tokens", "union")) >= percent * F.col("n"))
+
+    def linked(item: Column) -> Column:
+        near = F.least("n", item.n) * 100 >= percent * F.greatest("n", item.n)
+        common = F.size(F.array_intersect("tokens", item.tokens))
+        return (item.component != F.col("component")) & near & _similar(common, F.col("n"), item.n, percent)
+
+    return opened.select(F.col("class").alias("a"), F.explode(F.filter("items", linked)["class"]).alias("b"))
 
 
 def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -229,12 +245,13 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     shared = _shared(_occurrences(docs, words, buckets), buckets)
     sets = stored(_candidates(shared, sizes, percent, buckets), "candidates")
     rare = sets.select("class", F.explode("rare").alias("token"))
-    ends = rare.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low != high")
-    pairs = rare.join(ends, "token").select("class", F.explode(F.array("low", "high")).alias("b")).filter("class != b")
+    tokens = stored(rare.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high"),
+                                              F.min_by("class", F.xxhash64("class", "token")).alias("any")), "tokens")
+    hubs = tokens.filter("low != high").select("token", F.explode(F.array("low", "any")).alias("b"))
+    pairs = rare.join(hubs, "token").filter("class != b")
     pairs = pairs.select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")).distinct()
     links = stored(_links(pairs, sets, percent), "near")
-    groups = components(links)
-    links = links.unionAll(_links_across_groups(sets, groups, percent))
+    links = links.unionAll(_links_across_groups(_grouped(sets, links, tokens), percent))
     reached = named.join(components(links).withColumnRenamed("node", "class"), "class", "left")
     reached = stored(reached.withColumn("group", F.coalesce("component", "class")), "reached")
     first = reached.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
