@@ -203,16 +203,22 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE) -
     """The runs of bytes to remove from each text: (doc_id, text, runs of (first start, last start)).
 
     A byte goes if it lies in a run of `length` bytes that also starts anywhere else in the
-    corpus, the same text included. All occurrences go. doc_id must be unique; texts that are
-    null or shorter than `length` keep everything, and runs is null for texts without repeats.
+    corpus, the same text included. All occurrences go, those in repeated rows too. Texts
+    that are null or shorter than `length` keep everything, and runs is null for texts
+    without repeats. Rows that share a doc_id must share their text; rows without one need not.
     """
+    docs = docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("key"), "doc_id", "text")
+    found = _runs_by_key(docs.select(F.col("key").alias("doc_id"), "text"), length, piece)
+    return docs.join(found.hint("shuffle_hash"), "key", "left").select("doc_id", "text", "runs")
+
+
+def _runs_by_key(docs: DataFrame, length: int, piece: int) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // (32 << 20) + 1)
     recurring = stored(_meet(_anchor_table(docs, buckets, length, piece)), "anchors")
     near = _compare(_neighbourhoods(recurring, docs, length), 4 * buckets, length)
     whole = recurring.filter("whole").select("doc_id", (F.col("at") - F.col("before")).alias("first"), (F.col("at") - F.col("after")).alias("last"))
-    runs = whole.unionAll(near).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    return docs.select("doc_id", "text").join(runs.hint("shuffle_hash"), "doc_id", "left")
+    return whole.unionAll(near).groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
 def _cut(text: bytes, runs: list[dict[str, int]] | None, length: int) -> tuple[bytes, int]:

@@ -53,7 +53,7 @@ def findings_by_path(history: DataFrame, ledger: str) -> DataFrame:
     """Every row of (path, text) with its blob and its findings, after scanning what the ledger lacks.
 
     `ledger` is a folder that grows by one set of rows for each call with new contents. A
-    null text counts as empty. Repeated rows are all returned. A scan repeated after a
+    null text counts as empty, a null path is a path like others. Repeated rows are all returned. A scan repeated after a
     failure may record a content twice; the ledger is read as a set.
     """
     spark = history.sparkSession
@@ -61,8 +61,9 @@ def findings_by_path(history: DataFrame, ledger: str) -> DataFrame:
     versions = stored(texts.select("path", "blob"), "versions")
     spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger)
     seen = spark.read.schema(LEDGER).parquet(ledger).filter(F.col("rules") == RULES)
-    first = versions.groupBy("blob").agg(F.min("path").alias("path")).join(seen.select("blob"), "blob", "left_anti")
-    unseen = texts.join(first.hint("shuffle_hash"), ["path", "blob"], "left_semi")
+    first = versions.groupBy(F.col("blob").alias("new")).agg(F.min("path").alias("at"))
+    first = first.join(seen.select("blob"), F.col("new") == F.col("blob"), "left_anti")
+    unseen = texts.join(first.hint("shuffle_hash"), (F.col("blob") == F.col("new")) & F.col("path").eqNullSafe(F.col("at")), "left_semi")
     scan_texts(unseen).write.mode("append").parquet(ledger)
     known = spark.read.schema(LEDGER).parquet(ledger).filter(F.col("rules") == RULES).groupBy("blob").agg(F.first("findings").alias("findings"))
     return versions.join(known, "blob")
