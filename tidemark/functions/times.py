@@ -74,12 +74,31 @@ def repair_wall_clock(wall_ms: Column, zone: Column) -> Column:
     return wall_ms - offset_ms_at(first, zone)
 
 
-def utc_text(ts: Column, pattern: str) -> Column:
-    """Format an instant in UTC whatever the session zone is."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
-
-
-def zone_text(ts: Column, zone: Column, pattern: str) -> Column:
-    """Format an instant as wall-clock time in ``zone`` whatever the session zone is."""
-    return F.date_format(F.to_utc_timestamp(F.from_utc_timestamp(ts, zone),
-                                            F.current_timezone()), pattern)
+def _clock_parts(micros: Column) -> tuple[Column, Column, Column, Column, Column]:
+    """Date, hour, minute, second and microsecond of a wall-clock reading, without a session zone."""
+    date = F.date_from_unix_date(F.floor(micros / F.lit(DAY_MICROS)).cast("int"))
+    rest = F.pmod(micros, F.lit(DAY_MICROS))
+    second = F.floor(rest / 1_000_000)
+    return (date, F.floor(second / 3600).cast("int"), F.floor(second / 60 % 60).cast("int"),
+            (second % 60).cast("int"), (rest % 1_000_000).cast("int"))
+
+
+def utc_second(ts: Column) -> Column:
+    """An instant in UTC as YYYY-MM-DD HH:MM:SS, cut to the second."""
+    date, hour, minute, second, _ = _clock_parts(F.unix_micros(ts))
+    return F.format_string("%s %02d:%02d:%02d", date.cast("string"), hour, minute, second)
+
+
+def utc_iso(ts: Column) -> Column:
+    """An instant as ISO-8601 text in UTC with microseconds."""
+    date, hour, minute, second, micro = _clock_parts(F.unix_micros(ts))
+    return F.format_string("%sT%02d:%02d:%02d.%06dZ", date.cast("string"), hour, minute, second, micro)
+
+
+def display_text(ts: Column, zone: Column) -> Column:
+    """An instant as the views show it in ``zone``: month/day/year and a 12-hour clock."""
+    date, hour, minute, second, _ = _clock_parts(local_wall_micros(ts, zone))
+    half = F.when(hour < 12, F.lit("AM")).otherwise(F.lit("PM"))
+    shown = F.format_string("%d/%d/%d, %d:%02d:%02d %s", F.month(date), F.day(date), F.year(date),
+                            F.pmod(hour + 11, F.lit(12)) + 1, minute, second, half)
+    return F.when(ts.isNotNull(), shown)

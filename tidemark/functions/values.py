@@ -76,8 +76,34 @@ def is_present(v: Column) -> Column:
 
 def _whole_decimal(v: Column) -> Column:
     # A JSON number written with a fraction (1.0) decodes as DECIMAL(p,0) once
-    # trailing zeros are dropped; Python keeps such a number a float.
-    return vtype(v).rlike(r"^DECIMAL\(\d+,0\)$")
+    # trailing zeros are dropped; Python keeps such a number a float. Integers
+    # decode so only when they are too large for a BIGINT.
+    return (vtype(v).rlike(r"^DECIMAL\(\d+,0\)$")
+            & (F.abs(F.variant_get(v, "$", "double")) < F.lit(2.0 ** 63)))
+
+
+def plain_double_text(d: Column) -> Column:
+    """Shortest decimal text of a double without an exponent, as far as 36 decimals tell it."""
+    shortest = d.cast("string")
+    narrow = F.when(F.abs(d) < 100, shortest.try_cast("decimal(38,36)").cast("string"))
+    text = F.coalesce(narrow, shortest.try_cast("decimal(38,20)").cast("string"))
+    return F.coalesce(F.regexp_replace(text, r"\.?0+$", ""), shortest)
+
+
+def python_number_text(v: Column) -> Column:
+    """A JSON number as Python prints it: integers as digits, others as the shortest float."""
+    d = F.variant_get(v, "$", "double")
+    size = F.abs(d)
+    shortest = d.cast("string")
+    power = F.regexp_extract(shortest, r"E-?(\d+)$", 1)
+    exponent = F.concat(F.regexp_replace(F.regexp_extract(shortest, r"^([^E]+)E", 1), r"\.0$", ""),
+                        F.when(size < 1, F.lit("e-")).otherwise(F.lit("e+")),
+                        F.when(F.length(power) < 2, F.concat(F.lit("0"), power)).otherwise(power))
+    integer = is_integer(v) | (vtype(v).rlike(r"^DECIMAL\(\d+,0\)$") & ~_whole_decimal(v))
+    return (F.when(integer, v.cast("string"))
+            .when((d == F.rint(d)) & (size < 1e16), F.concat(d.try_cast("decimal(38,0)").cast("string"), F.lit(".0")))
+            .when((size >= 1e-4) & (size < 1e16), plain_double_text(d))
+            .otherwise(exponent))
 
 
 def number_text(v: Column) -> Column:
@@ -107,7 +133,7 @@ def python_text(v: Column) -> Column:
             .when(is_string(v), F.variant_get(v, "$", "string"))
             .when(is_boolean(v), F.when(F.variant_get(v, "$", "boolean"), F.lit("True"))
                   .otherwise(F.lit("False")))
-            .when(is_number(v), number_text(v))
+            .when(is_number(v), python_number_text(v))
             .otherwise(json_of(v)))
 
 
@@ -124,17 +150,21 @@ def is_truthy(v: Column) -> Column:
         F.lit(False))
 
 
+def _comparable_number(v: Column) -> Column:
+    """Equal texts for equal numbers: exact digits for whole ones, else the double's own text."""
+    d = F.variant_get(v, "$", "double")
+    whole = is_integer(v) | vtype(v).rlike(r"^DECIMAL\(\d+,0\)$")
+    return (F.when(whole, v.cast("string"))
+            .when(d == F.rint(d), F.coalesce(d.try_cast("decimal(38,0)").cast("string"), d.cast("string")))
+            .otherwise(d.cast("string")))
+
+
 def comparable_value(v: Column) -> Column:
     """Type-tagged text for comparing values: numbers by value, strings exactly."""
     t = vtype(v)
     return (F.when(v.isNull() | is_json_null(v), F.lit("z"))
             .when(t == "STRING", F.concat(F.lit("s"), F.variant_get(v, "$", "string")))
-            .when(t.isin(*FLOAT_TYPES), F.concat(
-                F.lit("n"), F.coalesce(F.variant_get(v, "$", "decimal(38,12)").cast("string"),
-                                       F.variant_get(v, "$", "string"))))
-            .when(is_number(v), F.concat(
-                F.lit("n"), F.coalesce(v.cast("decimal(38,12)").cast("string"),
-                                       v.cast("string"))))
+            .when(is_number(v), F.concat(F.lit("n"), _comparable_number(v)))
             .when(t == "BOOLEAN", F.concat(F.lit("b"), v.cast("string")))
             .otherwise(F.concat(F.lit("j"), json_of(v))))
 

@@ -15,7 +15,7 @@ from tidemark.functions.aliases import ARCHIVE_PROFILE
 from tidemark.functions.geo import point_columns
 from tidemark.functions.text import clean_text
 from tidemark.functions.times import (mixed_time_ms, offset_minutes, repair_wall_clock,
-                                      utc_text, zone_text)
+                                      display_text, utc_iso, utc_second)
 from tidemark.functions.values import value_text
 from tidemark.operators import catalog, snapshots
 from tidemark.operators.polls import poll_rows
@@ -25,8 +25,6 @@ from tidemark.sources import responses as resp
 
 ROW_KEY = ["response_id", "pos"]
 
-# Local display pattern of the views: month/day/year, 12-hour clock.
-LOCAL_DISPLAY_PATTERN = "M/d/yyyy, h:mm:ss a"
 
 
 def response_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,7 +137,7 @@ def wall_clock_repair(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def display_time(ms, zone, raw_text):
     """Local display text of an instant, else the raw value's text, else ''."""
-    shown = zone_text(F.timestamp_millis(ms), zone, LOCAL_DISPLAY_PATTERN)
+    shown = display_text(F.timestamp_millis(ms), zone)
     raw = F.when(F.coalesce(raw_text, F.lit("")) != "", raw_text)
     return F.coalesce(shown, raw, F.lit(""))
 
@@ -147,8 +145,8 @@ def display_time(ms, zone, raw_text):
 def time_export_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return (_repaired(spark, base_dir).select(
         "response_id", "pos",
-        utc_text(F.col("run_ts"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("run_iso"),
-        utc_text(F.col("run_ts"), "yyyy-MM-dd HH:mm:ss").alias("run_second"),
+        utc_iso(F.col("run_ts")).alias("run_iso"),
+        utc_second(F.col("run_ts")).alias("run_second"),
         display_time(F.col("repaired_ms"), F.col("zone"), F.col("time_create")).alias("local_text"))
         .dropDuplicates(ROW_KEY))
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.aliases import BACKFILL_PROFILE, TIME_PROBE_FIELDS
 from tidemark.functions.geo import point_columns
-from tidemark.functions.values import as_double, is_number, number_text, value_text, vtype
+from tidemark.functions.values import as_double, is_number, number_text, value_text
 from tidemark.operators.reports import with_resolved
-from tidemark.sources.responses import BODY_SCHEMA, failure_kind
+from tidemark.sources.responses import decode_responses, failure_kind
 from tidemark.sources.tables import read_backfill_pages, read_layer_metadata
 
 QUERY_KEY = ["feed_id", "run_ts", "query_type", "field_tested"]
@@ -33,17 +33,9 @@ METADATA_SCHEMA = ("struct<name: string, type: string, geometryType: string, "
 
 def decode_pages(pages: DataFrame) -> DataFrame:
     """Pages with failed flag, decoded features, feature count and truncation flag."""
-    parsed = F.from_json(F.col("body"), BODY_SCHEMA)
-    return (pages.withColumn("failed", failure_kind(F.col("body")).isNotNull())
-            .withColumn("_p", F.when(~F.col("failed"), parsed))
-            .select(*[c for c in pages.columns if c != "body"], "failed",
-                    F.when(~F.col("failed"), F.coalesce(F.col("_p.features"), F.array()))
-                    .alias("features"),
-                    F.when(~F.col("failed"), F.coalesce(F.array_size("_p.features"), F.lit(0)))
-                    .alias("feature_count"),
-                    F.when(~F.col("failed"), F.coalesce(F.try_variant_get(
-                        F.col("_p.exceededTransferLimit"), "$", "boolean"), F.lit(False)))
-                    .alias("exceeded")))
+    return decode_responses(pages).select(
+        *[c for c in pages.columns if c != "body"], (~F.col("is_poll")).alias("failed"),
+        "features", "feature_count", "exceeded")
 
 
 def with_failed_pages(decoded: DataFrame) -> DataFrame:
@@ -97,7 +89,7 @@ def probe_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per backfill query: pages, failure, row count, truncation, first row's fields."""
     decoded = decode_pages(read_backfill_pages(spark, base_dir))
     first_fields = F.array_sort(F.coalesce(
-        F.map_keys(F.element_at("features", 1).getField("attributes")),
+        F.map_keys(F.get("features", F.lit(0)).getField("attributes")),
         F.array().cast("array<string>")))
     ok = ~F.col("failed")
     rows = decoded.select(*QUERY_KEY, "result_offset", "failed", "feature_count", "exceeded",
@@ -226,12 +218,14 @@ def backfill_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tested_value_ms(feats: DataFrame) -> DataFrame:
-    """Add value_ms: the attribute named field_tested (ignoring case) as epoch ms."""
+    """Add the number in the attribute named field_tested (ignoring case), and value_ms, cut to whole ms.
+
+    Both are NULL when the attribute is missing or not a number.
+    """
     match = F.filter(F.map_entries("feature.attributes"),
                      lambda e: F.lower(e.getField("key")) == F.lower(F.col("field_tested")))
-    value = F.element_at(match, 1).getField("value")
-    return feats.withColumn("value_ms", F.when(
-        vtype(value).isNotNull(), F.floor(as_double(value)).cast("long")))
+    value = as_double(F.get(match, F.lit(0)).getField("value"))
+    return feats.withColumn("value", value).withColumn("value_ms", F.floor("value").cast("long"))
 
 
 def lookback_filter(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -240,7 +234,7 @@ def lookback_filter(spark: SparkSession, base_dir: str) -> DataFrame:
         read_backfill_pages(spark, base_dir).where(F.col("query_type") == LOOKBACK)))
     end_ms = F.floor(F.unix_micros("run_ts") / 1_000_000) * 1000
     start_ms = end_ms - LOOKBACK_DAYS * 86_400_000
-    return (feats.where(F.col("value_ms").between(start_ms, end_ms))
+    return (feats.where(F.col("value").between(start_ms, end_ms))
             .select("page_id", "pos", "feed_id", "run_ts", "field_tested", "value_ms"))
 
 
@@ -250,7 +244,7 @@ def ordered_page(spark: SparkSession, base_dir: str, offset: int = 0, count: int
     feats = tested_value_ms(scanned_features(
         read_backfill_pages(spark, base_dir).where(F.col("query_type") == LOOKBACK)))
     w = Window.partitionBy("feed_id", "run_ts", "field_tested").orderBy(
-        F.desc_nulls_last("value_ms"), F.asc("row_index"), F.asc("page_id"))
+        F.desc_nulls_last("value"), F.asc("row_index"), F.asc("page_id"))
     ranked = feats.withColumn("page_rank", F.row_number().over(w).cast("int"))
     return (ranked.where((F.col("page_rank") > offset) & (F.col("page_rank") <= offset + count))
             .select("page_id", "pos", "feed_id", "run_ts", "field_tested", "value_ms", "page_rank"))

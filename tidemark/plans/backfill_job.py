@@ -1,11 +1,15 @@
 """The backfill job: recorded backfill pages into stored results per feed run.
 
-Tables written under an output folder, each partitioned by feed_id and
-replaced per feed on rerun (dynamic partition overwrite), so rerunning a run
-replaces its rows instead of adding copies:
+Tables written under an output folder. Two are per feed and replaced whole:
 
 * ``field_catalog`` - declared fields from each feed's newest readable metadata
 * ``raw_metadata`` - that metadata's body as fetched
+
+The others are per feed run. Each attempt appends its rows and then records in
+``runs`` which feed runs it covered; ``stored`` returns only the rows of the
+latest attempt at each run. A rerun so replaces exactly its own runs, even in
+tables where it has no rows any more, and a failed attempt changes nothing:
+
 * ``probe_profile`` - one row per backfill query
 * ``errors`` - failed queries and feeds without readable metadata
 * ``unique_reports`` - deduplicated lookback reports
@@ -16,6 +20,8 @@ replaces its rows instead of adding copies:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +32,14 @@ from tidemark.sources.tables import read_backfill_pages, read_layer_metadata, re
 REPORT_COLUMNS = ["page_id", "pos", "object_id", "title", "address", "time_create", "lat", "lon"]
 
 
-def _write(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("feed_id").parquet(path))
+FEED_TABLES = ("field_catalog", "raw_metadata")
+
+
+def stored(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A stored per-run table, with the rows of the latest attempt at each feed run."""
+    latest = (spark.read.parquet(f"{out_dir}/runs").groupBy("feed_id", "run_ts")
+              .agg(F.max_by("attempt", "recorded_at").alias("attempt")))
+    return spark.read.parquet(f"{out_dir}/{name}").join(latest, ["feed_id", "run_ts", "attempt"]).drop("attempt")
 
 
 def backfill_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -51,9 +62,9 @@ def backfill_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
                 .select("feed_id", "fetch_id", "fetched_ts", "body"))
     failed_queries = profile.where("failed").select(
         "feed_id", "run_ts", "query_type", "field_tested", F.lit("query failed").alias("error"))
-    no_meta = (pages.select("feed_id").distinct()
+    no_meta = (pages.select("feed_id", "run_ts").distinct()
                .join(newest_meta, "feed_id", "left_anti")
-               .select("feed_id", F.lit(None).cast("timestamp").alias("run_ts"),
+               .select("feed_id", "run_ts",
                        F.lit("layer_metadata").alias("query_type"),
                        F.lit(None).cast("string").alias("field_tested"),
                        F.lit("no readable layer metadata").alias("error")))
@@ -85,9 +96,16 @@ def backfill_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 def run_backfill(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write every backfill table under ``out_dir``; return the summary read back."""
+    attempt = F.lit(uuid.uuid4().hex).alias("attempt")
     for name, df in backfill_tables(spark, base_dir).items():
-        _write(df, f"{out_dir}/{name}")
-    return spark.read.parquet(out_dir + "/summary").select(
+        if name in FEED_TABLES:
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("feed_id").parquet(f"{out_dir}/{name}"))
+        else:
+            df.select("*", attempt).write.mode("append").parquet(f"{out_dir}/{name}")
+    runs = read_backfill_pages(spark, base_dir).select("feed_id", "run_ts").distinct()
+    runs.select("*", attempt, F.current_timestamp().alias("recorded_at")).write.mode("append").parquet(f"{out_dir}/runs")
+    return stored(spark, out_dir, "summary").select(
         "feed_id", "run_ts", "live_count", "before_dedupe", "unique_count", "error_count")
 
 

@@ -14,7 +14,8 @@ from tidemark.functions.aliases import EXTRA_SKIP_KEYS, LIVE_PROFILE
 from tidemark.functions.geo import point_columns
 from tidemark.functions.text import clean_text
 from tidemark.functions.times import mixed_time_ms, repair_wall_clock
-from tidemark.functions.values import is_number, is_string, is_truthy, value_text, vtype
+from tidemark.functions.values import (is_number, is_string, is_truthy, plain_double_text, value_text,
+                                       vtype)
 from tidemark.operators import catalog
 from tidemark.operators.reports import with_resolved
 from tidemark.plans import inputs
@@ -25,12 +26,13 @@ TIME_UNAVAILABLE = "Time unavailable"
 ACTIVE_TEXT = "Active at last capture"
 CLEARED_TEXT = "Cleared"
 DEFAULT_TITLE = "Flood report"
+HOUR_MS = 3_600_000
 
 
 def js_number_text(d: Column) -> Column:
     """Shortest text of a double as a browser prints it: 30 not 30.0."""
     whole = (d == F.floor(d)) & (F.abs(d) < F.lit(1e15))
-    return F.when(whole, d.cast("long").cast("string")).otherwise(d.cast("string"))
+    return F.when(whole, d.cast("long").cast("string")).otherwise(plain_double_text(d))
 
 
 def enabled_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,7 +108,7 @@ def extra_note(attrs: Column) -> Column:
         return (~F.array_contains(skip, e.getField("key"))
                 & ((is_string(v) & (F.variant_get(v, "$", "string") != "")) | is_number(v)))
 
-    first = F.element_at(F.filter(F.map_entries(attrs), eligible), 1)
+    first = F.get(F.filter(F.map_entries(attrs), eligible), F.lit(0))
     v = first.getField("value")
     text = F.when(is_string(v), F.variant_get(v, "$", "string")).when(
         vtype(v).isin("DOUBLE", "FLOAT"), js_number_text(F.variant_get(v, "$", "double"))
@@ -122,11 +124,15 @@ def extra_attribute_pick(spark: SparkSession, base_dir: str) -> DataFrame:
 def with_live_rank(rows: DataFrame) -> DataFrame:
     """Rank all live reports newest first; ties by feed, then server position.
 
-    The live set is one response per enabled feed, so it is bounded by the
-    number of feeds times the layer page size, not by the archive's size.
+    Reports are ranked within the hour of their creation, and the numbers of
+    reports in later hours are added; only these counts meet in one place.
     """
-    w = Window.orderBy(F.desc(F.coalesce("time_ms", F.lit(0))), F.asc("feed_id"), F.asc("pos"))
-    return rows.withColumn("rank", F.row_number().over(w).cast("int"))
+    rows = rows.withColumn("_hour", F.floor(F.coalesce("time_ms", F.lit(0)) / HOUR_MS))
+    counts = rows.groupBy("_hour").agg(F.count("*").alias("_n"))
+    later = counts.select("_hour", (F.sum("_n").over(Window.orderBy(F.desc("_hour"))) - F.col("_n")).alias("_later"))
+    w = Window.partitionBy("_hour").orderBy(F.desc(F.coalesce("time_ms", F.lit(0))), F.asc("feed_id"), F.asc("pos"))
+    return (rows.join(later, "_hour").withColumn("rank", (F.row_number().over(w) + F.col("_later")).cast("int"))
+            .drop("_hour", "_later"))
 
 
 def live_recency_rank(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,36 +22,55 @@ BODY_SCHEMA = ("struct<error: variant, "
                "features: array<struct<attributes: map<string, variant>, geometry: variant>>, "
                "exceededTransferLimit: variant>")
 
-# The same shape plus a field that receives the text of bodies that do not
-# decode, so one parse both decodes a body and tells whether it is valid.
-CHECKED_BODY_SCHEMA = BODY_SCHEMA[:-1] + ", _corrupt_record: string>"
 CORRUPT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+FEATURE_SCHEMA = "struct<attributes: map<string, variant>, geometry: variant>"
+
+
+def _enclosed(body: Column) -> Column:
+    # A JSON reader stops after the first value. Inside this text a body must
+    # be exactly one value, or the end mark is not reached.
+    return F.concat(F.lit('{"body":['), body, F.lit('],"end":1}'))
+
+
+def _only_value(body: Column, schema: str) -> Column:
+    """The body as its one JSON value of the given type, else NULL."""
+    read = F.from_json(_enclosed(body), f"struct<body: array<{schema}>, end: int>")
+    whole = (read.getField("end") == 1) & (F.size(read.getField("body")) == 1)
+    return F.when(whole, F.get(read.getField("body"), 0))
+
 
 def failure_kind(body: Column) -> Column:
     """Failure kind of a body on its own: missing, unparsable, service, or NULL for a poll."""
-    keys = F.json_object_keys(body)
+    parts = _only_value(body, "map<string, string>")
     return (F.when(body.isNull(), F.lit("missing"))
-            .when(keys.isNull(), F.lit("unparsable"))
-            .when(F.array_contains(keys, "error"), F.lit("service")))
+            .when(parts.isNull(), F.lit("unparsable"))
+            .when(F.map_contains_key(parts, "error"), F.lit("service")))
+
+
+def single_features(body: Column) -> Column:
+    """The features of a body whose parts have unexpected types, each decoded on its own.
+
+    An element that is not an object stays a feature without attributes and geometry.
+    """
+    texts = _only_value(body, "struct<features: array<string>>").getField("features")
+    return F.transform(texts, lambda text: F.from_json(text, FEATURE_SCHEMA))
 
 
-def body_status(body: Column, parsed: Column) -> Column:
-    """Failure kind, error code and error message of a body given its decoded struct.
+def body_status(body: Column, fits: Column, error: Column) -> Column:
+    """Failure kind, error code and error message of a decoded body.
 
-    The body was decoded once; only a body that does not fit the decode schema
-    is looked at again, to tell a non-object (unparsable) from an object
-    whose parts have unexpected types (still a poll or a service error).
+    Only a body that does not fit the decode schema is looked at again, to
+    tell one that is not an object (unparsable) from an object whose parts
+    have unexpected types (still a poll or a service error).
     """
     kind = (F.when(body.isNull(), F.lit("missing"))
-            .when(parsed.getField("_corrupt_record").isNull(),
-                  F.when(parsed.getField("error").isNotNull(), F.lit("service")))
+            .when(fits, F.when(error.isNotNull(), F.lit("service")))
             .otherwise(failure_kind(body)))
-    err = parsed.getField("error")
-    code = F.try_variant_get(err, "$.code", "variant")
-    message = F.try_variant_get(err, "$.message", "variant")
+    code = F.try_variant_get(error, "$.code", "variant")
+    message = F.try_variant_get(error, "$.message", "variant")
     return F.struct(
         kind.alias("error_kind"),
-        F.when(kind == "service", F.when(is_integer(code), F.variant_get(code, "$", "int")))
+        F.when(kind == "service", F.when(is_integer(code), F.try_variant_get(code, "$", "int")))
         .alias("error_code"),
         F.when(kind == "service", value_text(message)).alias("error_message"))
 
@@ -78,14 +97,19 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     which would decode every body again.
     """
     keep = [c for c in responses.columns if c != "body"]
-    parsed = responses.select(*keep, "body",
-                              F.from_json("body", CHECKED_BODY_SCHEMA, CORRUPT_OPTIONS).alias("_p"))
-    status = parsed.select(*keep, "_p", F.inline(F.array(body_status(F.col("body"), F.col("_p")))))
+    schema = f"struct<body: array<{BODY_SCHEMA}>, end: int, _corrupt_record: string>"
+    read = responses.select(*keep, "body", F.from_json(_enclosed(F.col("body")), schema, CORRUPT_OPTIONS).alias("_r"))
+    fits = (F.col("_r._corrupt_record").isNull() & (F.col("_r.end") == 1) & (F.size("_r.body") == 1)
+            & F.get("_r.body", F.lit(0)).isNotNull())
+    parsed = read.select(*keep, "body", F.coalesce(fits, F.lit(False)).alias("_fits"), F.get("_r.body", F.lit(0)).alias("_p"))
+    status = parsed.select(*keep, "body", "_fits", "_p",
+                           F.inline(F.array(body_status(F.col("body"), F.col("_fits"), F.col("_p.error")))))
     is_poll = F.col("error_kind").isNull()
+    features = F.when(F.col("_fits"), F.col("_p.features")).otherwise(single_features(F.col("body")))
+    status = status.withColumn("features", F.when(is_poll, F.coalesce(features, F.array())))
     return status.select(
-        *keep, is_poll.alias("is_poll"), "error_kind", "error_code", "error_message",
-        F.when(is_poll, F.coalesce(F.col("_p.features"), F.array())).alias("features"),
-        F.when(is_poll, F.coalesce(F.array_size("_p.features"), F.lit(0))).alias("feature_count"),
+        *keep, is_poll.alias("is_poll"), "error_kind", "error_code", "error_message", "features",
+        F.array_size("features").alias("feature_count"),
         F.when(is_poll, F.coalesce(F.try_variant_get(F.col("_p.exceededTransferLimit"), "$",
                                                      "boolean"), F.lit(False))).alias("exceeded"))
 
