@@ -18,7 +18,7 @@ from tidemark.functions.times import (mixed_time_ms, offset_minutes, repair_wall
                                       display_text, utc_iso, utc_second)
 from tidemark.functions.values import value_text
 from tidemark.operators import catalog, snapshots
-from tidemark.operators.polls import poll_rows
+from tidemark.operators.polls import dated_responses, poll_rows
 from tidemark.operators.reports import with_resolved
 from tidemark.plans import inputs
 from tidemark.sources import responses as resp
@@ -97,7 +97,8 @@ def mercator_reproject(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def local_date_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (inputs.decoded(spark, base_dir, with_local_date=True)
+    rows = inputs.responses(spark, base_dir).select("response_id", "feed_id", "run_ts")
+    return (dated_responses(rows, inputs.feeds(spark, base_dir))
             .select("response_id", "feed_id", "run_ts", "local_date")
             .dropDuplicates(["response_id"]))
 
