@@ -1,6 +1,6 @@
 """Words of whole text columns as 64-bit hashes, computed with numpy on Arrow's own buffers.
 
-Texts are handled in groups of about a megabyte, so memory stays flat however large a
+Texts are handled in groups of about a quarter of a megabyte, so memory stays flat however large a
 batch is; only a single text longer than that is held whole.
 """
 
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -98,7 +98,7 @@ class RunHasher:
     """Hashes of any runs of bytes in some data, each in constant time."""
 
     def __init__(self, data: np.ndarray, folded: bool = True):
-        up, self.down = _powers(1 << max(20, len(data).bit_length()))
+        up, self.down = _powers(1 << max(18, len(data).bit_length()))
         self.total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_byte_values(folded)[data] * up[:len(data)], out=self.total[1:])
 
