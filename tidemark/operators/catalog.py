@@ -30,9 +30,13 @@ def day_last_polls(reports: DataFrame) -> DataFrame:
 
 def lifecycle_aggregate(reports: DataFrame) -> DataFrame:
     """Aggregate report rows into per-event lifecycle rows (without active)."""
+    return _aggregated(report_rows(reports))
+
+
+def _aggregated(rows: DataFrame) -> DataFrame:
     order = F.struct("run_ts", "response_id", "pos")
     payload = F.struct(*[F.col(c) for c in PAYLOAD_FIELDS])
-    return report_rows(reports).groupBy(*EVENT_KEY).agg(
+    return rows.groupBy(*EVENT_KEY).agg(
         F.min("run_ts").alias("first_seen"),
         F.max("run_ts").alias("last_seen"),
         F.count(F.lit(1)).alias("observations"),
@@ -47,8 +51,13 @@ def with_active(events: DataFrame, last_polls: DataFrame) -> DataFrame:
 
 
 def event_lifecycle_full(reports: DataFrame) -> DataFrame:
-    """Lifecycle rows with the whole latest payload, active flag and day stamp."""
-    return with_active(lifecycle_aggregate(reports), day_last_polls(reports))
+    """Lifecycle rows with the whole latest payload, active flag and the day's last poll.
+
+    A feed-day's empty polls are grouped like one more event without an id, so the day's
+    last poll comes from the same grouping and the reports are read once.
+    """
+    seen = _aggregated(reports).withColumn("day_last", F.max("last_key").over(Window.partitionBy(*FEED_DAY)))
+    return seen.where(F.col("event_id").isNotNull()).withColumn("active", F.col("last_key") == F.col("day_last"))
 
 
 def event_lifecycle(reports: DataFrame) -> DataFrame:
@@ -80,20 +89,25 @@ def catalog_change_detect(reports: DataFrame) -> DataFrame:
 
 
 def catalog_daily_summary(reports: DataFrame) -> DataFrame:
-    """Per feed-day: event and active counts, poll count and the catalog stamp."""
-    stamps = (catalog_change_detect(reports).where("catalog_changed")
-              .groupBy(*FEED_DAY).agg(F.max("run_ts").alias("last_archive_run")))
-    events = (event_lifecycle_full(reports).groupBy(*FEED_DAY)
-              .agg(F.count(F.lit(1)).alias("event_count"),
-                   F.count_if(F.col("active")).alias("active_count")))
-    return (day_last_polls(reports)
-            .join(events, FEED_DAY, "left")
-            .join(stamps, FEED_DAY, "left")
-            .select(*FEED_DAY,
-                    F.coalesce("event_count", F.lit(0)).cast("long").alias("event_count"),
-                    F.coalesce("active_count", F.lit(0)).cast("long").alias("active_count"),
-                    F.col("polls").cast("long").alias("polls"),
-                    "last_archive_run"))
+    """Per feed-day: event and active counts, poll count and the catalog stamp.
+
+    The stamp is the last poll that changed the catalog: the poll after the last one with
+    reports (it clears them), else that one itself, else the day's first poll. Every poll
+    has one row at position 0 or, if empty, without a position, which counts it.
+    """
+    events = reports.groupBy(*EVENT_KEY).agg(
+        F.max(poll_order_key()).alias("last_key"),
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("polls"),
+        F.collect_list(F.when(F.col("pos").isNull(), poll_order_key())).alias("empty_polls"))
+    is_event = F.col("event_id").isNotNull()
+    day_last = F.max("last_key").over(Window.partitionBy(*FEED_DAY))
+    days = events.withColumn("active", is_event & (F.col("last_key") == day_last)).groupBy(*FEED_DAY).agg(
+        F.count("event_id").alias("event_count"), F.count_if("active").alias("active_count"),
+        F.sum("polls").alias("polls"), F.max(F.when(is_event, F.col("last_key"))).alias("last_shown"),
+        F.first(F.when(~is_event, F.col("empty_polls")), ignorenulls=True).alias("empty_polls"))
+    clearing = F.array_min(F.filter("empty_polls", lambda p: F.col("last_shown").isNull() | (p > F.col("last_shown"))))
+    return days.select(*FEED_DAY, "event_count", "active_count", "polls",
+                       F.coalesce(clearing, F.col("last_shown"))["run_ts"].alias("last_archive_run"))
 
 
 def recency_sort_key(utc_v, local_v):

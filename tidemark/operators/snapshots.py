@@ -76,9 +76,8 @@ def capture_decisions(timeline: DataFrame, heartbeat_seconds: int = HEARTBEAT_SE
         "run_ts", "response_id", "fingerprint",
         F.col("feature_count").cast("int").alias("feature_count")))).alias("day_polls"))
     # Last fingerprint of each feed-day, handed to the feed's next polled day.
-    # One narrow row per feed-day.
-    last_fp = timeline.groupBy(*FEED_DAY).agg(
-        F.max_by("fingerprint", F.struct("run_ts", "response_id")).alias("last_fp"))
+    # One narrow row per feed-day, taken from the same grouping so that Spark shares it.
+    last_fp = days.select(*FEED_DAY, F.element_at("day_polls", -1)["fingerprint"].alias("last_fp"))
     prev = last_fp.select(
         *FEED_DAY,
         F.lag("last_fp").over(Window.partitionBy("feed_id").orderBy("local_date"))
