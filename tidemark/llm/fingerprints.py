@@ -9,10 +9,12 @@ likeness out are never compared. All of this runs as built-in column functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read, running_total, stored
+from tidemark.llm.tables import read
 
 CHAIN = 3
 LEAST = 0.75
@@ -95,6 +97,32 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return signed.select("doc_id", "signatures", as_text("signatures").alias("fingerprint"), length_class(F.size("signatures")).alias("length_class"))
 
 
+def followed(docs: DataFrame, buckets: int) -> DataFrame:
+    """Deal documents (doc_id, text) out by about `buckets` ranges of doc_id: adds range (bucket, after).
+
+    The first document of each range also stands, marked as `after`, behind the last one of the
+    range before it; the very first follows the very last. So every document's successor is
+    in its own range. Rows without a doc_id come before all others of the first range.
+    """
+    least, cuts = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", [k / buckets for k in range(buckets)], 10 * buckets)).first()
+    starts = sorted({least, *cuts}) if cuts else [0]
+    width = math.isqrt(len(starts)) + 1
+
+    def listed(ids: list[int]) -> Column:
+        return F.split(F.lit(",".join(map(str, ids))), ",").cast("array<bigint>")
+
+    def last_reached(ids: Column) -> Column:
+        return F.greatest(F.size(F.filter(ids, lambda start: start <= F.col("doc_id"))) - 1, F.lit(0))
+
+    every = listed(starts)
+    dealt = docs.withColumn("row", last_reached(listed(starts[::width])) * width)
+    dealt = dealt.withColumn("bucket", F.col("row") + last_reached(F.slice(every, F.col("row") + 1, F.lit(width))))
+    own = F.struct("bucket", F.lit(False).alias("after"))
+    before = F.struct(F.pmod(F.col("bucket") - 1, F.lit(len(starts))).alias("bucket"), F.lit(True).alias("after"))
+    ranges = F.when(F.get(every, F.col("bucket")) == F.col("doc_id"), F.array(own, before)).otherwise(F.array(own))
+    return dealt.select("doc_id", "text", F.explode(ranges).alias("range"))
+
+
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's fingerprint, beside that of the text with its second half taken from the next document.
 
@@ -102,15 +130,13 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     follows a text's changes. Documents follow one another by doc_id, the first after the last.
     """
     docs = read(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    half = F.floor(F.length("text") / 2).cast("int")
-    placed = stored(running_total(docs.select("doc_id", half.alias("half")), [F.col("doc_id")], F.lit(1), "place"), "places")
-    n = max(1, placed.count())
-    before = placed.select(F.col("doc_id").alias("to"), "half", F.pmod(F.col("place") + 1, F.lit(n)).alias("place"))
-    before = before.join(placed.select("doc_id", "place"), "place").select("doc_id", "to", "half")
-    following = with_signatures(docs.join(before.hint("shuffle_hash"), "doc_id"), "text", "next_signatures")
-    following = following.select(F.col("to").alias("doc_id"), F.expr("substring(text, 1, half)").alias("head"), "next_signatures")
-    edited = docs.join(following, "doc_id").withColumn("edited", F.concat(F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 2) as int))"), "head"))
-    signed = with_signatures(with_signatures(edited, "text", "signatures"), "edited", "edited_signatures")
+    ranged = followed(docs, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).select("doc_id", "text", "range.*")
+    signed = with_signatures(ranged.repartition("bucket"), "text", "signatures")
+    order = Window.partitionBy("bucket").orderBy("after", "doc_id")
+    paired = (signed.withColumn("next_text", F.lead("text").over(order))
+              .withColumn("next_signatures", F.lead("signatures").over(order)).filter(~F.col("after")))
+    edited = F.expr("concat(left(text, cast(length(text) - length(text) div 2 as int)), left(next_text, cast(length(text) div 2 as int)))")
+    signed = with_signatures(paired.withColumn("edited", edited).drop("next_text"), "edited", "edited_signatures")
     return signed.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         as_text("signatures").alias("fingerprint"), as_text("edited_signatures").alias("edited_fingerprint"),
