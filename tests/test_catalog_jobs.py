@@ -1,5 +1,6 @@
 """Stored catalogs, logs and audits over a made-up timeline of polls of one feed in Chicago."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -100,3 +101,22 @@ def test_spans_and_rebuild(spark, base):
     assert spans == {"incident-000001": (D10, D12, 2, 6, True), "incident-000002": (D10, D10, 1, 1, False)}
     rebuilt = {(r.local_date, r.event_id): (r.observations, r.full_observations) for r in archive.catalog_rebuild_from_log(spark, base).collect()}
     assert rebuilt == {(D10, "incident-000001"): (3, 4), (D10, "incident-000002"): (1, 1), (D12, "incident-000001"): (1, 2)}
+
+
+def test_flood_episodes_cross_midnight(spark, base):
+    rows = history.flood_episodes(spark, base).orderBy("episode").collect()
+    at = datetime
+    assert [tuple(r) for r in rows] == [
+        (7, 1, at(2024, 1, 10, 8), at(2024, 1, 10, 16), at(2024, 1, 12, 7), 4, 2, 2, at(2024, 1, 10, 15)),
+        (7, 2, at(2024, 1, 12, 8), at(2024, 1, 12, 9, 30), None, 2, 1, 1, at(2024, 1, 12, 8))]
+
+
+def test_events_that_return_the_same_day(spark, tmp_path):
+    cut_off = json.dumps({"features": [feature(B)], "exceededTransferLimit": True})
+    bodies = [poll_body([feature(A)]), poll_body([]), poll_body([feature(A)]), poll_body([feature(B)]), cut_off, poll_body([feature(A)]), poll_body([])]
+    base = write_responses(spark, tmp_path, [(f"2024-01-10T{15 + k}:00:00", body) for k, body in enumerate(bodies)])
+    rows = history.event_reappearance(spark, base).orderBy("absence").collect()
+    hour = [datetime(2024, 1, 10, 15 + k) for k in range(7)]
+    assert [tuple(r) for r in rows] == [
+        (7, D10, "incident-000001", 1, hour[0], hour[1], hour[2], 1, 3600, 0),
+        (7, D10, "incident-000001", 2, hour[2], hour[3], hour[5], 2, 7200, 1)]

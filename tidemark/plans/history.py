@@ -1,4 +1,4 @@
-"""What the archive tells over time: its status by date, its capture gaps, and places that flood again."""
+"""What the archive tells over time: status by date, capture gaps, flood episodes, absences, and places that flood again."""
 
 from __future__ import annotations
 
@@ -77,3 +77,65 @@ def repeat_flood_places(spark: SparkSession, base_dir: str) -> DataFrame:
                    F.sum("observations").cast("long").alias("observations")))
     order = Window.partitionBy("feed_id").orderBy(F.desc("days"), F.desc("events"), "place")
     return places.withColumn("place_rank", F.row_number().over(order).cast("int"))
+
+
+def episodes(reports: DataFrame) -> DataFrame:
+    """Unbroken runs of polls with reports, per feed and across midnights; only an empty poll ends one.
+
+    An episode is known by the empty poll before it. Polls are walked within their day, and
+    one row a day carries the empty polls nearest to midnight over to the days around it.
+    """
+    day = Window.partitionBy(*FEED_DAY).orderBy("run_ts", "response_id")
+    feed = Window.partitionBy("feed_id").orderBy("local_date")
+    earlier, later = (Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)
+    polls = reports.groupBy(*FEED_DAY, "response_id", "run_ts").agg(F.collect_set("event_id").alias("ids"))
+    empty = F.when(F.size("ids") == 0, F.struct("run_ts", "response_id"))
+    days = polls.groupBy(*FEED_DAY).agg(F.min(empty).alias("first"), F.max(empty).alias("last"))
+    days = days.select(*FEED_DAY, F.last("last", True).over(feed.rowsBetween(*earlier)).alias("day_before"),
+                       F.first("first", True).over(feed.rowsBetween(*later)).alias("day_after"))
+    placed = (polls.withColumn("before", F.last(empty, True).over(day.rowsBetween(*earlier)))
+              .withColumn("after", F.first(empty, True).over(day.rowsBetween(*later))).join(days, FEED_DAY))
+    most_first = F.struct((-F.size("ids")).alias("fewer"), "run_ts", "response_id")
+    shown = placed.select("feed_id", "run_ts", F.coalesce("before", "day_before")["response_id"].alias("since"),
+                          F.coalesce("after", "day_after")["run_ts"].alias("cleared"), most_first.alias("peak"),
+                          F.posexplode("ids").alias("place", "event_id"))
+    spans = [F.min("started").alias("started"), F.max("last_seen").alias("last_seen"), F.max("cleared").alias("cleared"),
+             F.min("peak").alias("peak")]
+    events = (shown.withColumn("started", F.col("run_ts")).withColumn("last_seen", F.col("run_ts"))
+              .groupBy("feed_id", "since", "event_id").agg(*spans, F.count_if(F.col("place") == 0).alias("polls")))
+    found = events.groupBy("feed_id", "since").agg(*spans, F.sum("polls").alias("polls"), F.count("*").alias("events"))
+    in_time = Window.partitionBy("feed_id").orderBy("started", "last_seen", "since")
+    return found.select("feed_id", F.row_number().over(in_time).alias("episode"), "started", "last_seen", "cleared", "polls",
+                        "events", (-F.col("peak.fewer")).cast("long").alias("peak_events"), F.col("peak.run_ts").alias("peak_ts"))
+
+
+def flood_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each feed's floods began, peaked and cleared, and how many events they had."""
+    return episodes(inputs.clustered_reports(spark, base_dir))
+
+
+def absences(reports: DataFrame) -> DataFrame:
+    """Runs of a feed-day's polls that lack an event which the polls right before and after hold.
+
+    capped_polls counts those that the layer cut off at its row limit, where the event may
+    only have been left out.
+    """
+    day = Window.partitionBy(*FEED_DAY).orderBy("run_ts", "response_id")
+    polls = (reports.groupBy(*FEED_DAY, "response_id", "run_ts", "exceeded").agg(F.collect_set("event_id").alias("ids"))
+             .withColumn("place", F.row_number().over(day)).withColumn("next_run", F.lead("run_ts").over(day))
+             .withColumn("capped", F.sum(F.coalesce("exceeded", F.lit(False)).cast("long")).over(day.rowsBetween(Window.unboundedPreceding, 0))))
+    event = Window.partitionBy(*FEED_DAY, "event_id").orderBy("place")
+    poll = F.struct("place", "run_ts", "next_run", "capped")
+    held = polls.select(*FEED_DAY, F.explode("ids").alias("event_id"), "place", "run_ts", "capped", "exceeded", poll.alias("poll"))
+    gaps = held.withColumn("last", F.lag("poll").over(event)).where(F.col("place") > F.col("last.place") + 1)
+    here = F.coalesce("exceeded", F.lit(False)).cast("long")
+    seconds = F.floor((F.unix_micros("run_ts") - F.unix_micros("last.next_run")) / 1_000_000)
+    return gaps.select(*FEED_DAY, "event_id", F.row_number().over(event).alias("absence"), F.col("last.run_ts").alias("last_present"),
+                       F.col("last.next_run").alias("missing_from"), F.col("run_ts").alias("returned"),
+                       (F.col("place") - F.col("last.place") - 1).cast("long").alias("absent_polls"), seconds.alias("absent_seconds"),
+                       (F.col("capped") - here - F.col("last.capped")).alias("capped_polls"))
+
+
+def event_reappearance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events that drop out of a day's polls and return the same day, with the length of each absence."""
+    return absences(inputs.clustered_reports(spark, base_dir))
