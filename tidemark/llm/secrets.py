@@ -66,7 +66,8 @@ def findings_by_path(history: DataFrame, ledger: str) -> DataFrame:
     unseen = texts.join(first.hint("shuffle_hash"), (F.col("blob") == F.col("new")) & F.col("path").eqNullSafe(F.col("at")), "left_semi")
     scan_texts(unseen).write.mode("append").parquet(ledger)
     known = spark.read.schema(LEDGER).parquet(ledger).filter(F.col("rules") == RULES).groupBy("blob").agg(F.first("findings").alias("findings"))
-    return versions.join(known, "blob")
+    # Both sides are stored, so Spark can split the join where one content has very many paths.
+    return versions.join(stored(known, "findings"), "blob")
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
