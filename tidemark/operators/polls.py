@@ -31,12 +31,6 @@ def dated_responses(responses: DataFrame, feeds: DataFrame) -> DataFrame:
             .withColumn("local_date", local_date(F.col("run_ts"), F.col("zone"))))
 
 
-def feed_day_responses(responses: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Distinct decoded responses (failures included), clustered by feed-day."""
-    dated = dated_responses(responses, feeds).repartition(*FEED_DAY)
-    return decode_responses(dated.dropDuplicates(FEED_DAY + ["response_id"]))
-
-
 def feed_day_reports(responses: DataFrame, feeds: DataFrame, with_fingerprint: bool = False,
                      with_attributes: bool = False) -> DataFrame:
     """One row per report of every distinct poll (one row with NULL pos for an empty poll).
