@@ -67,6 +67,23 @@ def test_repeated_rows_and_rows_without_id(spark):
     assert [max(x["last"] for x in r.runs) + LENGTH for r in found if r.doc_id is None] == [len(passage)]
 
 
+def test_passage_shared_by_many_different_texts(spark):
+    passage = " ".join(prose(1, 90, 5000))[:300]
+    texts = [" ".join([*prose(10 + k, 45, 5000), passage, *prose(900 + k, 45, 5000)]) for k in range(400)]
+    rows = repeats.without_repeats(documents(spark, texts), held=50).collect()
+    got = {}
+    for row in rows:
+        kept, stretches = repeats._cut(row.text.encode(), row.runs, LENGTH)
+        got[row.doc_id] = (len(row.text), len(row.text) - len(kept), stretches, hashlib.sha256(kept).hexdigest())
+    assert got == expected(texts)
+
+
+def test_neighbourhoods_of_one_anchor_are_dealt_to_several_tasks(spark):
+    near = spark.range(2000).select(F.lit(b"same anchor").alias("right"), F.col("id").alias("doc_id"))
+    sizes = [r["count"] for r in repeats.in_ranges(near, 100, "right").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 300
+
+
 def test_suffix_order_is_ascending():
     draw = random.Random(1)
     shared = bytes(draw.choices(b"ab", k=60))

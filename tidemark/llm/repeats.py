@@ -7,9 +7,11 @@ mostly share theirs, so the corpus is compared by a few anchors instead of all s
 1. Anchors meet by hash. Where the whole neighbourhood of an anchor (all passages that it
    stands for) occurs twice, all of those passages are repeats.
 2. Where only the anchor itself recurs, a repeat begins or ends nearby. These
-   neighbourhoods are cut at the anchor and both sides put in suffix order. Two passages
-   are equal if they agree on both sides far enough, which the common lengths of
-   neighbours in the two orders tell for all of them at once.
+   neighbourhoods are dealt out by ranges of their bytes, cut at the anchor, and both sides
+   put in suffix order. Two passages are equal if they agree on both sides far enough, which
+   the common lengths of neighbours in the two orders tell for all of them at once.
+3. The neighbourhoods of a frequent anchor lie in several ranges. Passages near the anchors
+   at a range's ends also meet by hash, one of each kind from every range.
 """
 
 from __future__ import annotations
@@ -30,8 +32,12 @@ LENGTH = 200
 PIECE = 40
 #: Anchors that a task holds before it sends them on, about 100 bytes each.
 ANCHORS_HELD = 400_000
+#: Neighbourhoods that a task compares with each other, about 1 kB each.
+NEIGHBOURHOODS_HELD = 40_000
+#: Neighbourhoods whose passages are hashed at a time.
+HASHED_TOGETHER = 2_000
 
-_ANCHOR = np.dtype([("piece", "<u8"), ("around", "<u8"), ("doc_id", "<i8"), ("at", "<i8"), ("before", "<u2"), ("after", "<u2"), ("times", "<u2")])
+_ANCHOR = np.dtype([("piece", "<u8"), ("around", "<u8"), ("doc_id", "<i8"), ("at", "<i8"), ("before", "<u2"), ("after", "<u2"), ("times", "<u2"), ("open", "?")])
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray, doc_ids: np.ndarray, length: int, piece: int) -> np.ndarray:
@@ -76,20 +82,25 @@ def _combined(found: np.ndarray) -> np.ndarray:
     """Mark neighbourhoods that recur within a task, so that only one of each must meet others.
 
     times is then 2 for that one and 0 for the rest, whose passages are known repeats.
+    Two different neighbourhoods of an anchor suffice to tell other tasks that it recurs;
+    the others are marked open and need not meet in one place.
     """
     found = found[np.lexsort((found["around"], found["piece"]))]
     at = _same(found, "piece", "around")
     several = np.diff(at) > 1
     found["times"] = np.where(np.repeat(several, np.diff(at)), 0, 1)
     found["times"][at[:-1][several]] = 2
+    pieces = _same(found[at[:-1]], "piece")
+    found["open"][at[:-1]] = np.arange(len(at) - 1) - np.repeat(pieces[:-1], np.diff(pieces)) >= 2
     return found
 
 
 def _anchor_table(docs: DataFrame, buckets: int, length: int, piece: int) -> DataFrame:
-    """All anchors, packed by ranges of their hashes: (bucket, anchors)."""
+    """All anchors, packed by their hashes, or by those of open neighbourhoods: (bucket, anchors)."""
     def pack(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         found = _combined(np.concatenate(held))
-        to = np.where(found["times"] > 0, found["piece"], found["doc_id"].astype(np.uint64)) % np.uint64(buckets)
+        key = np.where(found["open"], found["around"], found["piece"])
+        to = np.where(found["times"] > 0, key, found["doc_id"].astype(np.uint64)) % np.uint64(buckets)
         order = np.argsort(to, kind="stable")
         at = np.flatnonzero(np.concatenate([[True], np.diff(to[order]) != 0, [True]])).tolist() if len(found) else [0]
         rows = [(int(to[order[a]]), found[order[a:b]].tobytes()) for a, b in zip(at[:-1], at[1:], strict=True)]
@@ -131,7 +142,8 @@ def _meet(anchor_table: DataFrame) -> DataFrame:
         first[at[:-1]] = True
         pieces = _same(found, "piece")
         kinds = np.add.reduceat(first.astype(np.int64), pieces[:-1]) if len(found) else pieces[:-1]
-        compared = first & np.repeat(kinds > 1, np.diff(pieces))
+        known_open = np.logical_or.reduceat(found["open"], at[:-1]) if len(found) else found["open"]
+        compared = first & (np.repeat(kinds > 1, np.diff(pieces)) | np.repeat(known_open, size))
         kept = whole | compared
         rows = np.concatenate([known, found[kept]])
         flags = [np.concatenate([np.full(len(known), value), flag[kept]]) for value, flag in ((True, whole), (False, compared))]
@@ -164,42 +176,117 @@ def _neighbourhoods(recurring: DataFrame, docs: DataFrame, length: int) -> DataF
         apply, "piece long, doc_id long, at long, before int, after int, left binary, right binary")
 
 
-def repeated_starts(left: list[bytes], right: list[bytes], before: np.ndarray, after: np.ndarray, length: int) -> np.ndarray:
-    """For each neighbourhood and each distance from a passage's start to the anchor, whether that passage recurs."""
-    levels = []
-    for texts in (left, right):
-        order = deep_shallow_order(texts)
-        levels.append((np.array(order), shared_lengths(texts, order)))
-    flags = np.zeros((len(left), int(before.max()) + 1), bool)
+def _suffix_order(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' order and how much each has in common with the one before it."""
+    order = deep_shallow_order(texts)
+    return np.array(order, np.int64), shared_lengths(texts, order)
+
+
+def repeated_starts(levels: list[tuple[np.ndarray, np.ndarray]], before: np.ndarray, after: np.ndarray, length: int) -> np.ndarray:
+    """For each neighbourhood and each distance from a passage's start to the anchor, whether that passage recurs.
+
+    levels: the suffix orders of the left and the right sides.
+    """
+    flags = np.zeros((len(before), int(before.max()) + 1), bool)
     for distance in range(flags.shape[1]):
         valid = np.flatnonzero((after <= distance) & (distance <= before))
         if len(valid) < 2:
             continue
-        group = np.zeros(len(left), np.int64)
+        group = np.zeros(len(before), np.int64)
         for (order, common), depth in zip(levels, (distance, length - distance), strict=True):
-            rank = np.empty(len(left), np.int64)
+            rank = np.empty(len(before), np.int64)
             rank[order] = np.cumsum(common < depth)
-            group = group * (len(left) + 1) + rank
+            group = group * (len(before) + 1) + rank
         _, which, times = np.unique(group[valid], return_inverse=True, return_counts=True)
         flags[valid, distance] = times[which] > 1
     return flags
 
 
-def _compare(neighbourhoods: DataFrame, buckets: int, length: int) -> DataFrame:
+def _passages(left: list[bytes], right: list[bytes], before: np.ndarray, low: np.ndarray, high: np.ndarray,
+              length: int) -> tuple[np.ndarray, ...]:
+    """The passages whose distance to the anchor is from low to high: neighbourhood, distance and hash of each."""
+    data = np.frombuffer(b"".join([part for a, b in zip(left, right, strict=True) for part in (a[::-1], b)]), np.uint8)
+    anchor = np.cumsum([0, *(len(a) + len(b) for a, b in zip(left, right, strict=True))])[:-1] + before
+    n = np.maximum(high - low + 1, 0)
+    row = np.repeat(np.arange(len(n)), n)
+    distance = low[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    starts = anchor[row] - distance
+    return row, distance, RunHasher(data, folded=False)(starts, starts + length)
+
+
+def _reach(order: np.ndarray, common: np.ndarray, most: int) -> np.ndarray:
+    """The most that each text of a range shares with any other; the range's ends may share all with one outside."""
+    reach = np.empty(len(order), np.int64)
+    reach[order] = np.maximum(np.concatenate([[most], common[1:]]), np.concatenate([common[1:], [most]]))
+    return reach
+
+
+def in_ranges(neighbourhoods: DataFrame, held: int, *keys: str) -> DataFrame:
+    """Deal neighbourhoods out by ranges of the keys, about `held` to a task however many share an anchor."""
+    parts = max(neighbourhoods.sparkSession.sparkContext.defaultParallelism, neighbourhoods.count() // held + 1)
+    return neighbourhoods.withColumn("row", F.monotonically_increasing_id()).repartitionByRange(parts, *keys, "row").drop("row")
+
+
+def _with_left_reach(neighbourhoods: DataFrame, length: int, held: int) -> DataFrame:
+    """Add `reach`: the most bytes before the anchor that any other neighbourhood of it shares."""
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if len(b)]
+        if batches:
+            table = pa.Table.from_batches(batches)
+            pieces = (table["piece"].to_numpy().view(np.uint64) ^ np.uint64(1 << 63)).astype(">u8").tobytes()
+            left = [pieces[8 * k:8 * k + 8] + text for k, text in enumerate(table["left"].to_pylist())]
+            reach = _reach(*_suffix_order(left), length + 8) - 8
+            yield from table.append_column("reach", pa.array(reach)).to_batches()
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in neighbourhoods.schema)
+    return in_ranges(neighbourhoods, held, "piece", "left").mapInArrow(apply, f"{fields}, reach long")
+
+
+def _compare(neighbourhoods: DataFrame, length: int, held: int) -> DataFrame:
     """The repeats among passages near open anchors: (doc_id, first, last) of runs of their starts."""
-    def apply(table: pa.Table) -> pa.Table:
-        at, before, after, doc_ids = (table[c].to_numpy() for c in ("at", "before", "after", "doc_id"))
-        flags = repeated_starts(table["left"].to_pylist(), table["right"].to_pylist(), before, after, length)
+    names = ["doc_id", "first", "last", "piece", "passage", "times"]
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if len(b)]
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
+        at, before, after, doc_ids, piece = (table[c].to_numpy().astype(np.int64) for c in ("at", "before", "after", "doc_id", "piece"))
+        left, right = table["left"].to_pylist(), table["right"].to_pylist()
+        levels = [_suffix_order(left), _suffix_order(right)]
+        flags = repeated_starts(levels, before, after, length)
         edge = np.diff(np.pad(flags, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         row, low = np.nonzero(edge == 1)
         high = np.nonzero(edge == -1)[1] - 1
-        return pa.table([pa.array(doc_ids[row]), pa.array(at[row] - high), pa.array(at[row] - low)], ["doc_id", "first", "last"])
-
-    return neighbourhoods.groupBy(F.pmod("piece", F.lit(buckets)).alias("bucket")).applyInArrow(
-        apply, "doc_id long, first long, last long")
-
-
-def without_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE) -> DataFrame:
+        nothing = [pa.nulls(len(row), pa.int64())] * 3
+        yield pa.RecordBatch.from_arrays([pa.array(doc_ids[row]), pa.array(at[row] - high), pa.array(at[row] - low), *nothing], names)
+
+        # Only the first and the last anchor of a range can have neighbourhoods in others.
+        # There a passage can recur only if both of its sides are shared with some other.
+        order, common = levels[1]
+        least, most = np.maximum(after, length - _reach(order, common, length)), np.minimum(before, table["reach"].to_numpy())
+        ends = np.flatnonzero(np.isin(piece, piece[order[[0, -1]]]) & (least <= most))
+        for k in range(0, len(ends), HASHED_TOGETHER):
+            some = ends[k:k + HASHED_TOGETHER]
+            row, distance, passage = _passages([left[i] for i in some], [right[i] for i in some], before[some],
+                                               least[some], most[some], length)
+            known = flags[some[row], distance]
+            _, one = np.unique(passage, return_index=True)
+            row, start, times = some[row[one]], at[some[row[one]]] - distance[one], 1 + known[one]
+            columns = (doc_ids[row], start, start, piece[row], passage[one].view(np.int64), times)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+
+    near = stored(_with_left_reach(stored(neighbourhoods, "neighbourhoods"), length, held), "neighbourhoods")
+    found = stored(in_ranges(near, held, "right").mapInArrow(
+        apply, ", ".join(f"{name} long" for name in names)), "near-repeats")
+    run = F.struct("doc_id", "first", "last")
+    across = (found.filter("passage is not null").groupBy("piece", "passage")
+              .agg(F.sum("times").alias("times"), F.collect_list(F.when(F.col("times") == 1, run)).alias("runs"))
+              .filter("times > 1").select(F.inline("runs")))
+    return found.filter("passage is null").select("doc_id", "first", "last").unionAll(across)
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE, held: int = NEIGHBOURHOODS_HELD) -> DataFrame:
     """The runs of bytes to remove from each text: (doc_id, text, runs of (first start, last start)).
 
     A byte goes if it lies in a run of `length` bytes that also starts anywhere else in the
@@ -208,15 +295,15 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE) -
     without repeats. Rows that share a doc_id must share their text; rows without one need not.
     """
     docs = docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("key"), "doc_id", "text")
-    found = _runs_by_key(docs.select(F.col("key").alias("doc_id"), "text"), length, piece)
+    found = _runs_by_key(docs.select(F.col("key").alias("doc_id"), "text"), length, piece, held)
     return docs.join(found.hint("shuffle_hash"), "key", "left").select("doc_id", "text", "runs")
 
 
-def _runs_by_key(docs: DataFrame, length: int, piece: int) -> DataFrame:
+def _runs_by_key(docs: DataFrame, length: int, piece: int, held: int) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // (32 << 20) + 1)
     recurring = stored(_meet(_anchor_table(docs, buckets, length, piece)), "anchors")
-    near = _compare(_neighbourhoods(recurring, docs, length), 4 * buckets, length)
+    near = _compare(_neighbourhoods(recurring, docs, length), length, held)
     whole = recurring.filter("whole").select("doc_id", (F.col("at") - F.col("before")).alias("first"), (F.col("at") - F.col("after")).alias("last"))
     return whole.unionAll(near).groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
