@@ -44,6 +44,25 @@ def test_equals_a_search_for_every_window(spark, tmp_path):
     assert {r.doc_id: r.n_hit for r in blocks.collect()} == {r.doc_id: r.n_hit for r in rows}
 
 
+def test_a_large_benchmark_is_searched_in_small_automata(spark):
+    items = [("long", " ".join(prose(5, 3000, 5000))), ("next", " ".join(prose(6, 300, 5000)))]
+    bench = spark.createDataFrame(items, "item_id string, text string")
+    blocks = list(decontamination._automata(bench, 10, 20_000))
+    windows = [[b" ".join(w[k:k + 10]) for _, t in block for w in [decontamination.normal_words(t)] for k in range(len(w) - 9)] for block in blocks]
+    assert max(sum(len(w) + 2 for w in block) for block in windows) <= 20_000
+    whole = [decontamination.normal_words(t) for _, t in items]
+    assert sum(windows, []) == [b" ".join(w[k:k + 10]) for w in whole for k in range(len(w) - 9)]
+    texts = [items[0][1], items[1][1], "nothing of it"]
+    rows = decontamination.leaks(documents(spark, texts), bench, automaton_bytes=20_000).collect()
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in rows} == {0: (3000, ["long"]), 1: (300, ["next"]), 2: (0, [])}
+
+
+def test_one_automaton_is_kept(spark):
+    for block in decontamination._blocks(spark, spark.createDataFrame(ITEMS, "item_id string, text string"), 10, 100):
+        decontamination._matcher(block, 10)
+    assert len(decontamination._matchers) == 1
+
+
 def test_empty_tables(spark):
     bench = spark.createDataFrame([], "item_id string, text string")
     assert decontamination.leaks(documents(spark, []), bench).collect() == []

@@ -1,4 +1,7 @@
-"""Find passages of benchmark questions and answers in documents with one Aho-Corasick automaton."""
+"""Find passages of benchmark questions and answers in documents with Aho-Corasick automata.
+
+A large benchmark is searched in blocks, one automaton after another, so memory stays flat.
+"""
 
 from __future__ import annotations
 
@@ -16,8 +19,10 @@ from tidemark.llm.tables import read
 from tidemark.llm.words import ALPHANUMERIC
 
 WINDOW_WORDS = 10
-#: Bytes of benchmark text in one automaton; a larger benchmark is searched in several.
-AUTOMATON_BYTES = 16 << 20
+#: Bytes of all windows in one automaton, each up to 50 bytes of memory; a larger benchmark is searched in several.
+AUTOMATON_BYTES = 6 << 20
+#: Bytes of documents that a task holds while it searches them with one automaton after another.
+HELD_BYTES = 32 << 20
 
 #: Lower-cases A to Z and turns every ASCII character outside words into a space.
 _PLAIN = bytes((b + 32 if 65 <= b <= 90 else b) if ALPHANUMERIC[b] else 32 for b in range(256))
@@ -74,38 +79,78 @@ def character_spans(text: str, runs: list[tuple[int, int]]) -> list[dict[str, in
     return [{"start": int(before[starts[a]]), "end": int(before[ends[b - 1]])} for a, b in runs]
 
 
-def _automata(benchmark: DataFrame, most: int) -> Iterator[list[tuple[str, str]]]:
-    """The benchmark's items in blocks of bounded size, read one after another."""
+def _automata(benchmark: DataFrame, window: int, most: int) -> Iterator[list[tuple[str, str]]]:
+    """The benchmark's items in blocks whose windows have a bounded size, read one after another.
+
+    A long item is cut into parts that share window - 1 words, so that each window is in one part.
+    """
     block, held = [], 0
     rows = benchmark.selectExpr("coalesce(cast(item_id as string), '')", "coalesce(text, '')")
     for item_id, text in rows.toLocalIterator():
-        if block and held + len(text) > most:
-            yield block
-            block, held = [], 0
-        block.append((item_id, text))
-        held += len(text)
-    yield block
+        words, first = normal_words(text), 0
+        for k in range(max(1, len(words) - window + 1) if words else 0):
+            size = sum(map(len, words[k:k + window])) + window + 1
+            if held and held + size > most:
+                if k > first:
+                    block.append((item_id, b" ".join(words[first:k + window - 1]).decode("utf-8")))
+                yield block
+                block, held, first = [], 0, k
+            held += size
+        if words:
+            block.append((item_id, b" ".join(words[first:]).decode("utf-8")))
+    if block:
+        yield block
 
 
-_matchers: dict[tuple[int, int], Matcher] = {}
+_matchers: dict[tuple[str, int], Matcher] = {}
 
 
 def _matcher(items: Broadcast, window: int) -> Matcher:
-    """The automaton of these items, built once in each Python process."""
-    key = (items.value[0], window)
-    if key not in _matchers:
-        _matchers[key] = Matcher(items.value[1], window)
-    return _matchers[key]
+    """The automaton of these items; each Python process keeps only the last one."""
+    name, block = items.value
+    if (name, window) not in _matchers:
+        _matchers.clear()
+        _matchers[name, window] = Matcher(block, window)
+    return _matchers[name, window]
 
 
-def _blocks(spark: SparkSession, benchmark: DataFrame, most: int) -> list[Broadcast]:
+def _blocks(spark: SparkSession, benchmark: DataFrame, window: int, most: int) -> list[Broadcast]:
     named = []
-    for block in _automata(benchmark, most):
+    for block in _automata(benchmark, window, most):
         name = hashlib.sha256(repr(block).encode("utf-8", "replace")).hexdigest()
         named.append(spark.sparkContext.broadcast((name, block)))
     return named
 
 
+def _searched(batches: Iterator[pa.RecordBatch], column: int, blocks: list[Broadcast],
+              window: int) -> Iterator[tuple[pa.RecordBatch, list[tuple[list[tuple[int, int]], set[str]]]]]:
+    """Each batch with the runs of hit words and the items that each of its texts has in all blocks.
+
+    With several blocks, batches are held together so that an automaton is built once for many texts.
+    """
+    def search(held: list[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[list[tuple[int, int]], set[str]]]]]:
+        found = [[([], set())] * len(batch) for batch in held]
+        for block in blocks:
+            matcher = _matcher(block, window)
+            for batch, own in zip(held, found, strict=True):
+                for k, text in enumerate(batch.column(column)):
+                    hits = matcher.hits(normal_words(text.as_py()))
+                    if hits:
+                        runs, items = own[k]
+                        own[k] = word_runs([*hits, *((a, b - 1, "") for a, b in runs)]), items | {h[2] for h in hits}
+            del matcher  # before the next one is built
+        yield from zip(held, found, strict=True)
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if len(blocks) < 2 or size >= HELD_BYTES:
+            yield from search(held)
+            held, size = [], 0
+    yield from search(held)
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
           automaton_bytes: int = AUTOMATON_BYTES) -> DataFrame:
     """What each document shares with the benchmark's items.
@@ -115,17 +160,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
     ids) and spans (the hit passages in the original text, in code points). Null or empty
     texts, on either side, have no words and match nothing; repeated rows are kept.
     """
-    blocks = _blocks(docs.sparkSession, benchmark, automaton_bytes)
+    blocks = _blocks(docs.sparkSession, benchmark, window, automaton_bytes)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, found in _searched(batches, 1, blocks, window):
             out = []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words = normal_words(text)
-                found = [h for block in blocks for h in _matcher(block, window).hits(words)]
-                runs = word_runs(found)
-                out.append({"doc_id": doc_id, "n_words": len(words), "n_hit": sum(b - a for a, b in runs),
-                            "items": sorted({h[2] for h in found}), "spans": character_spans(text, runs) if runs else []})
+            for doc_id, text, (runs, items) in zip(*(c.to_pylist() for c in batch.columns), found, strict=True):
+                out.append({"doc_id": doc_id, "n_words": len(normal_words(text)), "n_hit": sum(b - a for a, b in runs),
+                            "items": sorted(items), "spans": character_spans(text, runs) if runs else []})
             yield pa.RecordBatch.from_pylist(out, schema=schema)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -139,12 +181,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
 def without_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
                   automaton_bytes: int = AUTOMATON_BYTES) -> DataFrame:
     """The documents that share no window of words with the benchmark, columns unchanged."""
-    blocks, at = _blocks(docs.sparkSession, benchmark, automaton_bytes), docs.columns.index("text")
+    blocks, at = _blocks(docs.sparkSession, benchmark, window, automaton_bytes), docs.columns.index("text")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = map(normal_words, batch.column(at).to_pylist())
-            yield batch.filter(pa.array([not any(_matcher(b, window).hits(w) for b in blocks) for w in words], pa.bool_()))
+        for batch, found in _searched(batches, at, blocks, window):
+            yield batch.filter(pa.array([not runs for runs, _ in found], pa.bool_()))
 
     return docs.mapInArrow(clean, docs.schema)
 
