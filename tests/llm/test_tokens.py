@@ -8,14 +8,14 @@ from tokenizers import Tokenizer
 
 from tests.llm.texts import ODD, documents, prose, saved
 from tidemark.llm import token_counts, token_files
+from tidemark.llm.tokens import default_tokenizer, encoder, tokenizer_content
 
-TEXTS = [*ODD, "a  b\n\nc \n d", "it's we'll, don't", " x　y\r\n", "<|endoftext|> is text", " lead", "trail ", "1,234.5 %",
+TEXTS = [*ODD, "a  b\n\nc \n d", "it's we'll, don't", " x　y\r\n", "<|endoftext|> is text", "a <|endoftext|> b\n<|endoftext|>", " lead", "trail ", "1,234.5 %",
          "tab\tand\x85next", "é combining", " ".join(prose(1, 3000))]
 
 
 def encoded(texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
@@ -28,6 +28,11 @@ def test_files_give_back_every_id(spark, tmp_path):
     assert [r.ids_crc32 for r in rows] == [zlib.crc32(np.array(i, "<u4").tobytes()) for i in ids]
 
 
+def test_the_name_of_an_added_token_gives_its_id():
+    coder = encoder(tokenizer_content(default_tokenizer()))
+    assert np.frombuffer(coder.encode("a <|endoftext|> b"), "<u4").tolist() == [64, 220, 50256, 275]
+
+
 def test_real_texts(spark, small_dir):
     texts = dict(spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect())
     sizes = {r.doc_id: r.n_tokens for r in token_files.token_index(spark, small_dir).collect()}

@@ -3,7 +3,8 @@
 The tokenizer never joins characters across a space that follows a non-space, nor across
 the end of a run of letters before plain punctuation. Texts are cut there, each distinct
 piece is encoded once by the tokenizers library and looked up afterwards. The ids equal
-those of encoding the whole text.
+those of encoding the whole text. Texts that hold the name of an added token, such as
+<|endoftext|>, are encoded whole, so that it gives that token's id as the library has it.
 """
 
 from __future__ import annotations
@@ -72,13 +73,15 @@ class WordIds(dict):
 class Encoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words = WordIds(self.tokenizer)
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; none for a null."""
         if not text:
             return b""
+        if any(name in text for name in self.added):
+            return self.words.plain(text)
         first, *words = text.replace("\n", " \n").split(" ")
         try:
             if first:
