@@ -29,7 +29,7 @@ from tidemark.llm.words import ALPHANUMERIC, word_groups
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BEST = 50
 #: Words and documents of one segment; a single longer document is a segment of its own.
-SEGMENT_WORDS = 1 << 20
+SEGMENT_WORDS = 1 << 17
 SEGMENT_DOCUMENTS = 1 << 12
 #: Query terms that are searched for together.
 QUERY_TERMS = 1 << 18
