@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read, stored
+from tidemark.llm.tables import batches_of, read, stored
 from tidemark.llm.words import ALPHANUMERIC, word_groups
 
 #: What lies between terms: every ASCII character that is no letter or digit.
@@ -31,6 +31,8 @@ BEST = 50
 #: Words and documents of one segment; a single longer document is a segment of its own.
 SEGMENT_WORDS = 1 << 17
 SEGMENT_DOCUMENTS = 1 << 12
+#: Segments that a task holds at once, about 1 MB each; it visits them in the order of their bounds.
+SEGMENTS = 32
 #: Query terms that are searched for together.
 QUERY_TERMS = 1 << 18
 
@@ -223,7 +225,8 @@ def search(index: Index, queries: DataFrame, best: int = BEST) -> DataFrame:
     items = _query_terms(queries)
     found = None
     for block in _blocks(items):
-        part = stored(_search_block(index, block, best), "search-results")
+        with batches_of(queries.sparkSession, SEGMENTS):
+            part = stored(_search_block(index, block, best), "search-results")
         found = part if found is None else found.unionAll(part)
     if found is None:
         found = queries.sparkSession.createDataFrame([], "item long, doc_id long, score long")
