@@ -46,6 +46,7 @@ def test_equals_all_pairs(spark):
 
 def test_large_nodes_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(chosen_paths, "BLOCK", 20)
+    monkeypatch.setattr(chosen_paths, "BLOCK_TOKENS", 2000)
     base, texts = prose(5, 150, 10_000), []
     for k in range(250):
         base = [*base[:k % 150], f"step{k}", *base[k % 150 + 1:]]

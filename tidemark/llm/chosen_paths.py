@@ -11,8 +11,8 @@ by their sketches, and every pair that may be similar enough is confirmed on the
 tokens. A single tree can part two similar classes; independent trees make that unlikely.
 
 Thousands of near copies of one text never part. Their nodes are left at a fixed depth, where
-each class is first compared with two of its node. That joins most of them, and afterwards only
-classes of different components are compared, in blocks of bounded size.
+each class is first compared with two of its node. That joins most of them. Afterwards only
+classes of different components are compared, a component at a time, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -38,8 +38,9 @@ LEAST_AGREEING = 78
 TREES = 16
 DEPTH = 6
 SMALL_NODE = 16
-#: Classes of a large node that are compared in one task with those that ask.
+#: Sketches, and tokens of full sets, that meet as many others in one task.
 BLOCK = 2048
+BLOCK_TOKENS = 1 << 20
 
 _FACTORS = np.random.default_rng(12).integers(1, 2**63, ORDERS, np.uint64) | np.uint64(1)
 
@@ -169,21 +170,15 @@ def _pairs_with_hubs(large: DataFrame) -> DataFrame:
     return pairs.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
 
 
-def _pairs_across_components(large: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes of one large node that are in different components so far and whose sketches allow a link.
+def _met(home: DataFrame, asking: DataFrame, key: str, weight: Column, most: int) -> DataFrame:
+    """Let the rows of `asking` meet those of `home` with the same key: adds asks, block and slice.
 
-    The classes outside a node's largest component ask, in slices, and each slice visits every
-    block of the node. So each pair across components meets in one task of bounded size.
+    The rows of a key are dealt over blocks and those that ask over slices, each of about `most`
+    in weight; every slice meets every block. Both have the same columns, with a class.
     """
-    known = components(links).withColumnRenamed("node", "class")
-    members = stored(large.join(known, "class", "left").withColumn("component", F.coalesce("component", "class")), "large-nodes")
-    parts = members.groupBy("node", "component").agg(F.count("*").alias("of"))
-    nodes = parts.groupBy("node").agg(F.max(F.struct("of", "component")).alias("main"), F.sum("of").alias("size"))
-    nodes = nodes.filter("size > main.of").select(
-        "node", F.col("main.component").alias("main"), F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"),
-        F.ceil((F.col("size") - F.col("main.of")) / BLOCK).cast("int").alias("slices"))
-    placed = members.join(nodes, "node").join(sets.select("class", "n", "sketch"), "class")
-    row = ["node", "component", "class", "n", "sketch"]
+    blocks, slices = (rows.groupBy(key).agg(F.ceil(F.sum(weight) / most).cast("int").alias(name))
+                      for rows, name in ((home, "blocks"), (asking, "slices")))
+    grid = blocks.join(slices, key)
 
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(1), count))
@@ -191,32 +186,81 @@ def _pairs_across_components(large: DataFrame, sets: DataFrame, links: DataFrame
     def one(count: str) -> Column:
         return F.pmod(F.hash("class"), count) + 1
 
-    home = placed.select(*row, F.lit(False).alias("asks"), one("blocks").alias("block"), every("slices").alias("slice"))
-    asking = placed.filter("component != main").select(*row, F.lit(True).alias("asks"), every("blocks").alias("block"), one("slices").alias("slice"))
+    staying = home.join(grid, key).select(*home.columns, F.lit(False).alias("asks"), one("blocks").alias("block"), every("slices").alias("slice"))
+    visiting = asking.join(grid, key).select(*home.columns, F.lit(True).alias("asks"), every("blocks").alias("block"), one("slices").alias("slice"))
+    return staying.unionAll(visiting)
+
+
+def _questions(large: DataFrame, sets: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Which components classes could still link to, by the sketches in their large nodes: (class, component).
+
+    The classes outside a node's largest component are compared with all others of the node. One
+    question stands for all classes of a component, which are linked already.
+    """
+    members = stored(large.join(known, "class").join(sets.select("class", "n", "sketch"), "class"), "large-nodes")
+    parts = members.groupBy("node", "component").agg(F.count("*").alias("of"))
+    nodes = parts.groupBy("node").agg(F.max(F.struct("of", "component"))["component"].alias("main"), F.count("*").alias("parts")).filter("parts > 1")
+    row = ["node", "main", "component", "class", "n", "sketch"]
+    home = members.join(nodes, "node").select(*row)
 
     def compare(table: pa.Table) -> pa.Table:
-        names, component, sizes, asks = (table[c].to_numpy() for c in ("class", "component", "n", "asks"))
+        names, component, sizes, asks, main = (table[c].to_numpy() for c in ("class", "component", "n", "asks", "main"))
         sketches, here = _sketches(table["sketch"]), np.flatnonzero(~asks)
-        low, high = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        asking, asked = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for k in np.flatnonzero(asks).tolist():
-            other = here[component[here] != component[k]]
-            other = other[_alike(sizes[other], sizes[k], (sketches[other] == sketches[k]).sum(1), percent)]
-            low.append(np.minimum(names[other], names[k]))
-            high.append(np.maximum(names[other], names[k]))
-        return pa.table({"a": np.concatenate(low), "b": np.concatenate(high)})
+            # Of two components that both ask, the greater one does.
+            other = here[(component[here] < component[k]) | (component[here] == main[k])]
+            near = np.unique(component[other[_alike(sizes[other], sizes[k], (sketches[other] == sketches[k]).sum(1), percent)]])
+            asking.append(np.full(len(near), names[k]))
+            asked.append(near)
+        return pa.table({"class": np.concatenate(asking), "component": np.concatenate(asked)})
 
-    return home.unionAll(asking).groupBy("node", "block", "slice").applyInArrow(compare, "a long, b long").distinct()
+    met = _met(home, home.filter("component != main"), "node", F.lit(1), BLOCK)
+    return met.groupBy("node", "block", "slice").applyInArrow(compare, "class long, component long").distinct()
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs whose full sets of tokens are similar enough; reads only the texts of their classes."""
+def _full(asked: DataFrame, sets: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The full sets of tokens of some classes: (class, n, tokens); reads only the texts of their first documents."""
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(token_sets(batch.column(0), words))
             same = [k for k, (name, _) in enumerate(found) if name == batch.column(1)[k].as_py()]
-            yield pa.RecordBatch.from_arrays([pa.array([found[k][0] for k in same], pa.int64()),
-                                              pa.array([found[k][1].tobytes() for k in same], pa.binary())], ["class", "tokens"])
+            yield pa.RecordBatch.from_arrays([pa.array([found[k][0] for k in same], pa.int64()), pa.array([len(found[k][1]) for k in same], pa.int64()),
+                                              pa.array([found[k][1].tobytes() for k in same], pa.binary())], ["class", "n", "tokens"])
+
+    first = asked.distinct().join(sets.select("class", "doc_id"), "class")
+    texts = docs.select("doc_id", "text").join(first, "doc_id").select("text", "class")
+    return stored(texts.mapInArrow(tokens, "class long, n long, tokens binary").dropDuplicates(["class"]), "tokens")
 
+
+def _links_to_components(questions: DataFrame, sets: DataFrame, known: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) from classes to components that they ask, at most one for each block of a component."""
+    member = known.join(questions.select("component").distinct(), "component")
+    full = _full(member.select("class").unionAll(questions.select("class")), sets, docs, words)
+
+    def compare(table: pa.Table) -> pa.Table:
+        asks, names, sizes = (table[c].to_numpy() for c in ("asks", "class", "n"))
+        sets_of = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["tokens"]]
+        here = np.flatnonzero(~asks)
+        if not len(here):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        starts = np.cumsum([0, *sizes[here][:-1]])
+        vocabulary, place = np.unique(np.concatenate([sets_of[k] for k in here]), return_inverse=True)
+        found = []
+        for k in np.flatnonzero(asks).tolist():
+            held = np.isin(vocabulary, sets_of[k], assume_unique=True).astype(np.int64)
+            common = np.add.reduceat(held[place], starts)
+            near = np.flatnonzero(100 * common >= percent * (sizes[k] + sizes[here] - common))
+            found += [(names[k], names[here[near[0]]])] if len(near) else []
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    home, asking = (rows.join(full, "class").select("component", "class", "n", "tokens") for rows in (member, questions))
+    met = _met(home, asking, "component", F.col("n"), BLOCK_TOKENS)
+    return met.groupBy("component", "block", "slice").applyInArrow(compare, "a long, b long")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) of classes whose full sets of tokens are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = []
@@ -226,9 +270,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, p
                 near.append(100 * common >= percent * (len(a) + len(b) - common))
             yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(near, pa.bool_())) for k in (0, 1)], ["a", "b"])
 
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(sets.select("class", "doc_id"), "class")
-    full = docs.select("doc_id", "text").join(asked, "doc_id").select("text", "class").mapInArrow(tokens, "class long, tokens binary")
-    full = stored(full.dropDuplicates(["class"]), "tokens")
+    full = _full(pairs.select(F.explode(F.array("a", "b")).alias("class")), sets, docs, words)
     a, b = (full.select(F.col("class").alias(x), F.col("tokens").alias(f"tokens_{x}")) for x in "ab")
     return pairs.join(a, "a").join(b, "b").select("a", "b", "tokens_a", "tokens_b").mapInArrow(compare, "a long, b long")
 
@@ -248,8 +290,10 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     pairs, large = _grown(sets, percent)
     pairs = stored(pairs.unionAll(_agreeing(_pairs_with_hubs(large), sets, percent)).distinct(), "candidates")
     links = stored(_confirmed(pairs, sets, docs, words, percent), "links")
-    across = stored(_pairs_across_components(large, sets, links, percent), "candidates")
-    links = links.unionAll(_confirmed(across, sets, docs, words, percent))
+    known = sets.select("class").join(components(links).withColumnRenamed("node", "class"), "class", "left")
+    known = stored(known.withColumn("component", F.coalesce("component", "class")), "components")
+    questions = stored(_questions(large, sets, known, percent), "questions")
+    links = links.unionAll(_links_to_components(questions, sets, known, docs, words, percent))
     # Classes are linked by their first documents, so the least of a component is its answer.
     first = sets.select("class", "doc_id")
     for end in "ab":
