@@ -120,3 +120,45 @@ def test_events_that_return_the_same_day(spark, tmp_path):
     assert [tuple(r) for r in rows] == [
         (7, D10, "incident-000001", 1, hour[0], hour[1], hour[2], 1, 3600, 0),
         (7, D10, "incident-000001", 2, hour[2], hour[3], hour[5], 2, 7200, 1)]
+
+
+def stored_rows(spark, out):
+    return {name: sorted(map(repr, sinks.read_stored(spark, out, name).collect())) for name in sinks.STORED}
+
+
+def test_runs_after_an_outage_and_without_polls(spark, tmp_path):
+    outage = '{"error": {"code": 500}}'
+    base = write_responses(spark, tmp_path, [("2024-01-10T08:00:00", outage), *((t, poll_body(f)) for t, f in POLLS[1:])])
+    out, whole = str(tmp_path / "out"), str(tmp_path / "whole")
+    assert sinks.archive_run(spark, base, out, datetime(2024, 1, 9)).count() == 0
+    assert sinks.archive_run(spark, base, out, datetime(2024, 1, 10, 9)).count() == 0
+    sinks.archive_run(spark, base, out, datetime(2024, 1, 12, 7))
+    sinks.archive_run(spark, base, out)
+    sinks.archive_run(spark, base, whole)
+    assert stored_rows(spark, out) == stored_rows(spark, whole)
+
+
+def test_a_stopped_run_is_done_again(spark, base, tmp_path, monkeypatch):
+    out, whole = str(tmp_path / "out"), str(tmp_path / "whole")
+    sinks.archive_run(spark, base, whole)
+    sinks.archive_run(spark, base, out, datetime(2024, 1, 10, 14))
+    replace = sinks._replace
+
+    def stops(rows, folder, name):
+        if name == "catalog_days":
+            raise InterruptedError
+        replace(rows, folder, name)
+
+    monkeypatch.setattr(sinks, "_replace", stops)
+    with pytest.raises(InterruptedError):
+        sinks.archive_run(spark, base, out)
+    monkeypatch.undo()
+    sinks.archive_run(spark, base, out)
+    assert stored_rows(spark, out) == stored_rows(spark, whole)
+
+
+def test_nothing_new_decodes_nothing(spark, base, tmp_path, monkeypatch):
+    out = str(tmp_path / "out")
+    first = sinks.archive_run(spark, base, out).collect()
+    monkeypatch.setattr(sinks, "feed_day_reports", None)
+    assert sinks.archive_run(spark, base, out).collect() == first
