@@ -27,6 +27,7 @@ LOOKBACK_DAYS = 30
 
 METADATA_SCHEMA = ("struct<name: string, type: string, geometryType: string, "
                    "objectIdField: string, maxRecordCount: int, "
+                   "timeInfo: struct<startTimeField: string, endTimeField: string>, "
                    "fields: array<struct<name: string, type: string, alias: string, "
                    "nullable: boolean, editable: boolean>>>")
 

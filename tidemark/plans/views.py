@@ -7,7 +7,7 @@ The archive view shows one local date's catalog events per feed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.aliases import EXTRA_SKIP_KEYS, LIVE_PROFILE
@@ -17,16 +17,17 @@ from tidemark.functions.times import mixed_time_ms, repair_wall_clock
 from tidemark.functions.values import (is_number, is_string, is_truthy, plain_double_text, value_text,
                                        vtype)
 from tidemark.operators import catalog
+from tidemark.operators.ranks import with_global_rank
 from tidemark.operators.reports import with_resolved
 from tidemark.plans import inputs
 from tidemark.plans.archive import display_time
+from tidemark.session import checkpoint_root
 from tidemark.sources.responses import decode_responses, with_zone
 
 TIME_UNAVAILABLE = "Time unavailable"
 ACTIVE_TEXT = "Active at last capture"
 CLEARED_TEXT = "Cleared"
 DEFAULT_TITLE = "Flood report"
-HOUR_MS = 3_600_000
 
 
 def js_number_text(d: Column) -> Column:
@@ -124,15 +125,11 @@ def extra_attribute_pick(spark: SparkSession, base_dir: str) -> DataFrame:
 def with_live_rank(rows: DataFrame) -> DataFrame:
     """Rank all live reports newest first; ties by feed, then server position.
 
-    Reports are ranked within the hour of their creation, and the numbers of
-    reports in later hours are added; only these counts meet in one place.
+    The reports are stored first, so each is decoded once and its time is a plain value after.
     """
-    rows = rows.withColumn("_hour", F.floor(F.coalesce("time_ms", F.lit(0)) / HOUR_MS))
-    counts = rows.groupBy("_hour").agg(F.count("*").alias("_n"))
-    later = counts.select("_hour", (F.sum("_n").over(Window.orderBy(F.desc("_hour"))) - F.col("_n")).alias("_later"))
-    w = Window.partitionBy("_hour").orderBy(F.desc(F.coalesce("time_ms", F.lit(0))), F.asc("feed_id"), F.asc("pos"))
-    return (rows.join(later, "_hour").withColumn("rank", (F.row_number().over(w) + F.col("_later")).cast("int"))
-            .drop("_hour", "_later"))
+    checkpoint_root(rows.sparkSession)
+    order = [F.desc(F.coalesce("time_ms", F.lit(0))), F.asc("feed_id"), F.asc("pos")]
+    return with_global_rank(rows.checkpoint(), order, "rank")
 
 
 def live_recency_rank(spark: SparkSession, base_dir: str) -> DataFrame:
