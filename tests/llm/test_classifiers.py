@@ -43,6 +43,12 @@ def test_empty_tables(spark, tmp_path):
     assert language.document_languages(spark, folder).collect() == []
 
 
+def test_only_letters_tell_a_language():
+    model = language.train(["one two", "un deux"], ["en", "fr"])
+    assert {language.identify(text, model)[0] for text in ("²", "½ Ⅷ", "12 _ 🙂", "", None)} == {"und"}
+    assert language.identify("ª", model)[0] != "und"
+
+
 @pytest.mark.parametrize("n", [1, 2, 4, 5, 9])
 def test_codewords_differ(n):
     codes = language.codewords(n)

@@ -34,7 +34,7 @@ def test_words_taken(spark, tmp_path):
     assert sorted(r.size for r in rows) == sorted(len((t or "").split()) for t in texts)
     for source in set(sources):
         own = [r for r in rows if r.source == source]
-        assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.1)
+        assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.02)
         assert all(r.taken <= 3 * r.size and r.source_size == sum(o.size for o in own) for r in own)
     mixed = mixing.mix(docs)
     assert mixed.columns == docs.columns

@@ -8,7 +8,6 @@ marked as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import product
 from typing import NamedTuple
@@ -29,7 +28,6 @@ CERTAIN = 0.6
 UNDETERMINED = "und"
 
 BITS, SIZES, EPOCHS, RATE = 15, (2, 3), 8, 1.0
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLDED = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
@@ -83,7 +81,7 @@ def train(texts: list[str], languages: list[str], seed: int = 0) -> Model:
 
 def identify(text: str | None, model: Model) -> tuple[str, float]:
     """The language and its share of the likelihood; `und` and 0 for a text without letters."""
-    if not text or not model.languages or not _LETTER.search(text):
+    if not text or not model.languages or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
     times = sum(np.bincount(found, minlength=1 << BITS) for found in features(text))
     buckets = np.flatnonzero(times)
