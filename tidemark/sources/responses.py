@@ -41,10 +41,10 @@ def _only_value(body: Column, schema: str) -> Column:
 
 def failure_kind(body: Column) -> Column:
     """Failure kind of a body on its own: missing, unparsable, service, or NULL for a poll."""
-    parts = _only_value(body, "map<string, string>")
+    parts = _only_value(body, "struct<error: variant>")
     return (F.when(body.isNull(), F.lit("missing"))
             .when(parts.isNull(), F.lit("unparsable"))
-            .when(F.map_contains_key(parts, "error"), F.lit("service")))
+            .when(parts["error"].isNotNull(), F.lit("service")))
 
 
 def single_features(body: Column) -> Column:
