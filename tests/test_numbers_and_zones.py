@@ -46,8 +46,8 @@ def test_live_reports(spark, tmp_path):
     rows = views.live_view(spark, base).orderBy("pos").collect()
     assert [(r.id, r.extra, r.rank) for r in rows] == [("7-0.0002-0.0005", "", 2), ("4", "FID: 4", 3), ("5", "FID: 5", 1)]
     assert [(r.pos, r.rank) for r in views.live_recency_rank(spark, base).orderBy("rank").collect()] == [(2, 1), (0, 2), (1, 3)]
-    found = views.report_lookup(spark, base).columns
-    assert "id" in found or found
+    found = views.report_lookup(spark, base).select("id", "feed_id", "pos", "rank").collect()
+    assert sorted(map(tuple, found)) == [("4", 7, 1, 3), ("5", 7, 2, 1), ("7-0.0002-0.0005", 7, 0, 2)]
 
 
 def test_export_times_in_a_zone_with_daylight_saving(spark, tmp_path):
