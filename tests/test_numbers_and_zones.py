@@ -15,6 +15,15 @@ def test_changes_in_any_digit(spark, tmp_path):
     assert [r.changed for r in rows] == [True, True, True, False, False, True, False, True, False, True, True, True, True]
 
 
+def test_numbers_inside_nested_values(spark, tmp_path):
+    values = ['{"a":1.0,"b":"1.0"}', '{"b":"1.0","a":1e0}', '{"a":1,"b":"1.0"}', '{"a":1,"b":"1"}', '[{"a":[-0.5,true]}]', '[{"a":[-5e-1,true]}]',
+              '[{"a":[-5e-1,false]}]', r'["\"1.0",1.0]', r'["\"1.0",1]', r'["\"1",1]']
+    bodies = [(f"2024-01-10T{7 + k:02d}:00:00", f'{{"features":[{{"attributes":{{"OBJECTID":1,"v":{v}}}}}]}}') for k, v in enumerate(values)]
+    base = write_responses(spark, tmp_path, bodies)
+    rows = archive.snapshot_change_detect(spark, base).orderBy("response_id").collect()
+    assert [r.changed for r in rows] == [True, False, False, True, True, False, True, True, False, True]
+
+
 def test_order_of_reports_and_keys_is_no_change(spark, tmp_path):
     one, two = feature({"OBJECTID": 1, "a": "x"}), feature({"a": "x", "OBJECTID": 2})
     swapped = feature({"a": "x", "OBJECTID": 1})

@@ -16,6 +16,9 @@ CASES = [
     ('{"features":[]}}', "unparsable", None, None),
     ('{"features":[]} {"features":[]}', "unparsable", None, None),
     ('[{"features":[]}]', "unparsable", None, None),
+    ('{"features":[]}],"x":[1', "unparsable", None, None),
+    ('{"features":[]}],"body":[{"features":[]}', "unparsable", None, None),
+    ('{"features":[]}],"end":1} {"x":[1', "unparsable", None, None),
     ("5", "unparsable", None, None),
     ('{"features":[{"attr', "unparsable", None, None),
     ('{"error":{"code":400,"message":"bad field"}}', "service", 400, "bad field"),
@@ -35,8 +38,9 @@ def test_failures_are_no_polls(spark, tmp_path):
     assert [(r.error_kind, r.error_code, r.error_message) for r in rows] == [tuple(c[1:]) for c in CASES]
     assert [r.is_poll for r in rows] == [c[1] is None for c in CASES]
     empty = archive.response_flatten(spark, base).collect()
-    assert sorted((r.response_id, r.pos, r.feature_count) for r in empty if r.pos is None) == [(14, None, 0), (15, None, 0), (16, None, 0), (17, None, 0)]
-    assert archive.failed_responses(spark, base).count() == 13 and archive.usable_polls(spark, base).count() == 5
+    assert sorted((r.response_id, r.pos, r.feature_count) for r in empty if r.pos is None) == [
+        (17, None, 0), (18, None, 0), (19, None, 0), (20, None, 0)]
+    assert archive.failed_responses(spark, base).count() == 16 and archive.usable_polls(spark, base).count() == 5
 
 
 ODD_LIST = [feature({"b": 1, "a": None}), 5, {"attributes": 7, "geometry": None}, None]

@@ -150,13 +150,27 @@ def is_truthy(v: Column) -> Column:
         F.lit(False))
 
 
+def _double_key(d: Column) -> Column:
+    """Text of a double, in digits where it is whole."""
+    digits = F.when(d == F.rint(d), d.try_cast("decimal(38,0)").cast("string"))
+    return F.coalesce(digits, d.cast("string"))
+
+
 def _comparable_number(v: Column) -> Column:
     """Equal texts for equal numbers: exact digits for whole ones, else the double's own text."""
-    d = F.variant_get(v, "$", "double")
     whole = is_integer(v) | vtype(v).rlike(r"^DECIMAL\(\d+,0\)$")
-    return (F.when(whole, v.cast("string"))
-            .when(d == F.rint(d), F.coalesce(d.try_cast("decimal(38,0)").cast("string"), d.cast("string")))
-            .otherwise(d.cast("string")))
+    return F.when(whole, v.cast("string")).otherwise(_double_key(F.variant_get(v, "$", "double")))
+
+
+#: The parts of JSON text: a string, a number, or what stands between them.
+_JSON_PART = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][-+.0-9eE]*|[^-"0-9]+'
+
+
+def _comparable_nested(text: Column) -> Column:
+    """JSON text of an object or array with every number inside written by its value."""
+    parts = F.transform(F.regexp_extract_all(text, F.lit(_JSON_PART), F.lit(0)), lambda part: (
+        F.when(part.rlike("^-?[0-9]+[.eE]"), _double_key(part.try_cast("double"))).otherwise(part)))
+    return F.when(text.rlike("[0-9][.eE]"), F.array_join(parts, "")).otherwise(text)
 
 
 def comparable_value(v: Column) -> Column:
@@ -166,7 +180,7 @@ def comparable_value(v: Column) -> Column:
             .when(t == "STRING", F.concat(F.lit("s"), F.variant_get(v, "$", "string")))
             .when(is_number(v), F.concat(F.lit("n"), _comparable_number(v)))
             .when(t == "BOOLEAN", F.concat(F.lit("b"), v.cast("string")))
-            .otherwise(F.concat(F.lit("j"), json_of(v))))
+            .otherwise(F.concat(F.lit("j"), _comparable_nested(json_of(v)))))
 
 
 def json_string_literal(s: Column) -> Column:

@@ -27,16 +27,23 @@ FEATURE_SCHEMA = "struct<attributes: map<string, variant>, geometry: variant>"
 
 
 def _enclosed(body: Column) -> Column:
-    # A JSON reader stops after the first value. Inside this text a body must
-    # be exactly one value, or the end mark is not reached.
-    return F.concat(F.lit('{"body":['), body, F.lit('],"end":1}'))
+    # A JSON reader stops after the first value. Inside this text a body must be exactly
+    # one value, or the end mark is not reached. The mark is a hash of the body, so no
+    # body can hold its own.
+    return F.concat(F.lit('{"body":['), body, F.lit('],"end":'), F.xxhash64(body), F.lit("}"))
+
+
+def _is_whole(body: Column, read: Column) -> Column:
+    """Whether the enclosed body was read to its end as one value, without closing the text around it."""
+    keys = F.json_object_keys(_enclosed(body))
+    return ((read.getField("end") == F.xxhash64(body)) & (F.size(read.getField("body")) == 1)
+            & (keys == F.array(F.lit("body"), F.lit("end"))))
 
 
 def _only_value(body: Column, schema: str) -> Column:
     """The body as its one JSON value of the given type, else NULL."""
-    read = F.from_json(_enclosed(body), f"struct<body: array<{schema}>, end: int>")
-    whole = (read.getField("end") == 1) & (F.size(read.getField("body")) == 1)
-    return F.when(whole, F.get(read.getField("body"), 0))
+    read = F.from_json(_enclosed(body), f"struct<body: array<{schema}>, end: bigint>")
+    return F.when(_is_whole(body, read), F.get(read.getField("body"), 0))
 
 
 def failure_kind(body: Column) -> Column:
@@ -97,10 +104,10 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     which would decode every body again.
     """
     keep = [c for c in responses.columns if c != "body"]
-    schema = f"struct<body: array<{BODY_SCHEMA}>, end: int, _corrupt_record: string>"
+    schema = f"struct<body: array<{BODY_SCHEMA}>, end: bigint, _corrupt_record: string>"
     read = responses.select(*keep, "body", F.from_json(_enclosed(F.col("body")), schema, CORRUPT_OPTIONS).alias("_r"))
-    fits = (F.col("_r._corrupt_record").isNull() & (F.col("_r.end") == 1) & (F.size("_r.body") == 1)
-            & F.get("_r.body", F.lit(0)).isNotNull())
+    fits = (F.col("_r._corrupt_record").isNull() & F.get("_r.body", F.lit(0)).isNotNull()
+            & _is_whole(F.col("body"), F.col("_r")))
     parsed = read.select(*keep, "body", F.coalesce(fits, F.lit(False)).alias("_fits"), F.get("_r.body", F.lit(0)).alias("_p"))
     status = parsed.select(*keep, "body", "_fits", "_p",
                            F.inline(F.array(body_status(F.col("body"), F.col("_fits"), F.col("_p.error")))))
