@@ -44,6 +44,14 @@ def test_equals_all_pairs(spark):
     assert found(near_copies.near_copies(documents(spark, texts))) == expected(texts)
 
 
+def test_texts_of_one_template(spark):
+    """Most share just too little to link; a few longer and shorter ones do link."""
+    base = prose(7, 100, 10_000)
+    texts = [" ".join(base + prose(100 + k, 10 + k % 12, 10_000)) for k in range(90)]
+    texts += [" ".join(base[k:]) for k in range(0, 40, 5)]
+    assert found(near_copies.near_copies(documents(spark, texts))) == expected(texts)
+
+
 def test_many_copies_that_change_step_by_step(spark):
     base = prose(5, 120, 10_000)
     texts = []

@@ -37,9 +37,11 @@ from tidemark.llm.words import shingles, word_groups
 WORDS = 5
 PERCENT = 75
 #: Tokens counted together in one group, about 50 bytes each while it is sorted.
-TOKENS_PER_BUCKET = 2_000_000
+TOKENS_PER_BUCKET = 1_000_000
 #: Classes whose tokens are united; also the size from which a component is a group of its own.
 GROUP_CLASSES = 32
+#: Blocks of a group that one task compares with the classes asking.
+SLICE_BLOCKS = 64
 
 
 def token_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -113,7 +115,7 @@ def _occurrences(docs: DataFrame, words: int, buckets: int) -> DataFrame:
 def _shared(occurrences: DataFrame, buckets: int) -> DataFrame:
     """The occurrences of tokens that several classes hold, packed by ranges of classes.
 
-    (part, classes, tokens, spread): spread is the number of classes with the token, up to 255.
+    (part, classes, tokens, spread): spread is eight times the binary logarithm of the number of classes with the token.
     """
     def apply(table: pa.Table) -> pa.Table:
         bucket = table["bucket"][0].as_py()
@@ -130,8 +132,8 @@ def _shared(occurrences: DataFrame, buckets: int) -> DataFrame:
         new[1:] = (tokens[1:] != tokens[:-1]) | (owners[1:] != owners[:-1])
         tokens, owners = tokens[new], owners[new]
         times = np.diff(_runs(tokens))
-        spread = np.minimum(np.repeat(times, times), 255).astype(np.uint8)
-        wide = spread > 1
+        spread = np.repeat(np.minimum(8 * np.log2(times), 255).astype(np.uint8), times)
+        wide = spread > 0
         tokens, owners, spread = tokens[wide].astype(np.int64) | (bucket << 32), owners[wide], spread[wide]
         part = owners.view(np.uint64) % np.uint64(buckets)
         order = np.argsort(part, kind="stable")
@@ -146,10 +148,12 @@ def _shared(occurrences: DataFrame, buckets: int) -> DataFrame:
 
 
 def _candidates(shared: DataFrame, sizes: DataFrame, percent: int, buckets: int) -> DataFrame:
-    """Classes that may link to others: (class, n, tokens, rare).
+    """Classes that may link to others: (class, n, tokens, rare, rarest).
 
     tokens holds the shared tokens, shortened to 32 bits; rare those of which one must be
-    shared with any partner, once tokens are ordered by how many classes hold them.
+    shared with any partner, once tokens are ordered by how many classes hold them. A partner
+    of the same size or more must hold one of the first `rarest` of them. So texts that
+    differ in more than that, such as those of one template, do not meet through what they share.
     """
     nothing = F.lit(None)
     own = sizes.select(F.pmod(F.conv(F.hex("class"), 16, 10).cast("decimal(20,0)"), F.lit(buckets)).cast("long").alias("part"),
@@ -166,14 +170,21 @@ def _candidates(shared: DataFrame, sizes: DataFrame, percent: int, buckets: int)
         rows, at = [], _runs(owners).tolist()
         for a, b in zip(at[:-1], at[1:], strict=True):
             n = size[int(owners[a])]
-            need = n - -(-percent * n // 100) + 1 - (n - (b - a))
+            held = b - a
+            need = held - -(-percent * n // 100) + 1
             if need > 0:
-                rows.append((int(owners[a]), n, short[a:b], tokens[a:a + need]))
-        columns = list(zip(*rows, strict=True)) or [[]] * 4
-        return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.list_(pa.int32())),
-                         pa.array(columns[3], pa.list_(pa.int64()))], ["class", "n", "tokens", "rare"])
+                rarest = max(0, held - -(-2 * percent * n // (100 + percent)) + 1)
+                rows.append((int(owners[a]), n, short[a:b], tokens[a:a + need], rarest))
+        columns = list(zip(*rows, strict=True)) or [[]] * 5
+        kinds = {"class": pa.int64(), "n": pa.int64(), "tokens": pa.list_(pa.int32()), "rare": pa.list_(pa.int64()), "rarest": pa.int64()}
+        return pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds.values(), strict=True)], list(kinds))
+
+    return packed.unionAll(own).groupBy("part").applyInArrow(apply, "class long, n long, tokens array<int>, rare array<long>, rarest long")
+
 
-    return packed.unionAll(own).groupBy("part").applyInArrow(apply, "class long, n long, tokens array<int>, rare array<long>")
+def _rare(sets: DataFrame, *columns: str) -> DataFrame:
+    """A row for each rare token of each class; lead tells whether a partner of the same size or more may be met by it."""
+    return sets.select("class", *columns, "rarest", F.posexplode("rare").alias("at", "token")).withColumn("lead", F.col("at") < F.col("rarest")).drop("at", "rarest")
 
 
 def _similar(common: Column, n: Column, other: Column, percent: int) -> Column:
@@ -191,8 +202,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _grouped(sets: DataFrame, links: DataFrame, tokens: DataFrame) -> DataFrame:
     """Each class with its component so far and its group: a large component, or small ones of one family together."""
-    family = (sets.select("class", F.explode("rare").alias("token")).join(tokens.select("token", "low"), "token")
-              .groupBy("class").agg(F.min("low").alias("family")))
+    family = _rare(sets).join(tokens.select("token", "low"), "token").groupBy("class").agg(F.min("low").alias("family"))
     member = (sets.join(components(links).withColumnRenamed("node", "class"), "class", "left").join(family, "class")
               .withColumn("component", F.coalesce("component", "class")))
     whole = member.groupBy("component").agg(F.count("*").alias("size"), F.min("family").alias("family"))
@@ -200,26 +210,33 @@ def _grouped(sets: DataFrame, links: DataFrame, tokens: DataFrame) -> DataFrame:
     small = whole.filter(~large).groupBy("family").agg(F.sum("size").alias("together"))
     part = F.pmod(F.xxhash64("component"), F.ceil(F.col("together") / GROUP_CLASSES))
     group = F.when(large, F.col("component")).otherwise(F.xxhash64("family", part))
-    placed = whole.join(small, "family", "left").select("component", group.alias("group"), large.alias("large"))
-    return stored(member.drop("family").join(placed, "component"), "members")
+    placed = whole.join(small, "family", "left").select("component", "size", group.alias("group"), large.alias("large"))
+    members = placed.groupBy("group").agg(F.sum("size").alias("members"))
+    return stored(member.drop("family").join(placed.drop("size").join(members, "group"), "component"), "members")
 
 
-def _links_across_groups(member: DataFrame, percent: int) -> DataFrame:
+def _links_across_groups(member: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """Links between components: bound each class against the token unions of groups, then compare.
 
     Of two groups that share a rare token, the classes of the smaller one ask and the blocks
-    of the larger one are opened.
+    of the larger one are opened. A group's blocks are dealt out in slices, so that a large
+    one is compared in many tasks.
     """
-    sizes = member.groupBy("group").agg(F.count("*").alias("members"))
-    rare = member.join(sizes, "group").select("class", F.struct("members", "group").alias("rank"), "large", F.explode("rare").alias("token"))
-    held = rare.select("token", F.col("rank").alias("theirs")).distinct()
-    queries = (rare.join(held, "token").filter((F.col("rank") < F.col("theirs")) | (F.col("rank") == F.col("theirs")) & ~F.col("large"))
-               .select("class", F.col("theirs.group").alias("group")).distinct())
-    cut = F.pmod(F.xxhash64("class"), F.ceil(F.col("members") / GROUP_CLASSES))
-    blocks = (member.join(sizes, "group").groupBy("group", cut.alias("block"))
+    rare = _rare(member.withColumn("rank", F.struct("members", "group")), "n", "rank", "large").join(tokens.select("token"), "token", "left_semi")
+    held = (rare.groupBy("token", F.col("rank").alias("theirs"))
+            .agg(F.min("n").alias("low"), F.max("n").alias("high"), F.min(F.when(F.col("lead"), F.col("n"))).alias("low_lead")))
+    asks = (F.col("rank") < F.col("theirs")) | (F.col("rank") == F.col("theirs")) & ~F.col("large")
+    meets = F.col("lead") & (F.col("high") >= F.col("n")) | (F.col("low_lead") <= F.col("n"))
+    near = (100 * F.col("high") >= percent * F.col("n")) & (percent * F.col("low") <= 100 * F.col("n"))
+    slices = F.ceil(F.col("theirs.members") / (GROUP_CLASSES * SLICE_BLOCKS))
+    queries = (rare.join(held, "token").filter(asks & meets & near).select("class", "theirs").distinct()
+               .select("class", "theirs.group", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice")))
+    block = F.pmod(F.xxhash64("class"), F.ceil(F.col("members") / GROUP_CLASSES))
+    blocks = (member.groupBy("group", block.alias("block"))
               .agg(F.collect_list(F.struct("class", "component", "n", "tokens")).alias("items")))
-    blocks = blocks.withColumn("union", F.array_distinct(F.flatten("items.tokens"))).drop("block")
-    met = queries.join(member.select("class", "component", "n", "tokens"), "class").join(blocks, "group")
+    blocks = (blocks.withColumn("union", F.array_distinct(F.flatten("items.tokens")))
+              .withColumn("slice", F.floor(F.col("block") / SLICE_BLOCKS)).drop("block"))
+    met = queries.join(member.select("class", "component", "n", "tokens"), "class").join(blocks, ["group", "slice"])
     opened = met.filter(100 * F.size(F.array_intersect("tokens", "union")) >= percent * F.col("n"))
 
     def linked(item: Column) -> Column:
@@ -244,14 +261,16 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // TOKENS_PER_BUCKET + 1)
     shared = _shared(_occurrences(docs, words, buckets), buckets)
     sets = stored(_candidates(shared, sizes, percent, buckets), "candidates")
-    rare = sets.select("class", F.explode("rare").alias("token"))
-    tokens = stored(rare.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high"),
-                                              F.min_by("class", F.xxhash64("class", "token")).alias("any")), "tokens")
-    hubs = tokens.filter("low != high").select("token", F.explode(F.array("low", "any")).alias("b"))
+    rare = _rare(sets)
+    leader = F.when(F.col("lead"), F.col("class"))
+    tokens = rare.groupBy("token").agg(F.min(leader).alias("low"), F.min_by(leader, F.when(F.col("lead"), F.xxhash64("class", "token"))).alias("any"),
+                                       F.count("*").alias("times"))
+    tokens = stored(tokens.filter("low is not null and times > 1"), "tokens")
+    hubs = tokens.select("token", F.explode(F.array("low", "any")).alias("b"))
     pairs = rare.join(hubs, "token").filter("class != b")
     pairs = pairs.select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")).distinct()
     links = stored(_links(pairs, sets, percent), "near")
-    links = links.unionAll(_links_across_groups(_grouped(sets, links, tokens), percent))
+    links = links.unionAll(_links_across_groups(_grouped(sets, links, tokens), tokens, percent))
     reached = named.join(components(links).withColumnRenamed("node", "class"), "class", "left")
     reached = stored(reached.withColumn("group", F.coalesce("component", "class")), "reached")
     first = reached.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
