@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.tables import FEED, feature, poll_body, write_responses
+from tests.tables import FEED, feature, poll_body, utc, write, write_responses
 from tidemark.plans import archive, catalog_store, history, sinks, views
 
 A = {"Incident": "000001", "Address": "1  A st", "TimeCreate": 1704880800000}
@@ -162,3 +162,20 @@ def test_nothing_new_decodes_nothing(spark, base, tmp_path, monkeypatch):
     first = sinks.archive_run(spark, base, out).collect()
     monkeypatch.setattr(sinks, "feed_day_reports", None)
     assert sinks.archive_run(spark, base, out).collect() == first
+
+
+def test_files_follow_dates_and_keep_every_feed(spark, tmp_path):
+    feeds = [dict(FEED, feed_id=k, feed_key=f"feed-{k}") for k in (7, 8, 9)]
+    rows = [dict(response_id=10 * i + k, feed_id=k, run_ts=utc(t), landed_ts=utc(t), http_status=200, body=poll_body(f))
+            for i, (t, f) in enumerate(POLLS) for k in (7, 8, 9)]
+    late = dict(rows[0], response_id=999, run_ts=utc("2024-01-10T20:00:00"), landed_ts=utc("2024-02-01T00:00:00"))
+    write(spark, tmp_path, "feeds", feeds)
+    write(spark, tmp_path, "responses", [*rows, late])
+    out, whole = str(tmp_path / "out"), str(tmp_path / "whole")
+    sinks.archive_run(spark, str(tmp_path), out, datetime(2024, 1, 31))
+    sinks.archive_run(spark, str(tmp_path), out)
+    sinks.archive_run(spark, str(tmp_path), whole)
+    assert stored_rows(spark, out) == stored_rows(spark, whole)
+    for name in ("snapshot_log", "catalog_events", "catalog_days"):
+        table = spark.read.parquet(f"{out}/{name}")
+        assert len(table.inputFiles()) == table.select("local_date").distinct().count()
