@@ -179,3 +179,16 @@ def test_files_follow_dates_and_keep_every_feed(spark, tmp_path):
     for name in ("snapshot_log", "catalog_events", "catalog_days"):
         table = spark.read.parquet(f"{out}/{name}")
         assert len(table.inputFiles()) == table.select("local_date").distinct().count()
+
+
+def test_bodies_are_decoded_where_they_are_read(spark, base, tmp_path, monkeypatch, capsys):
+    decode = sinks.feed_day_reports
+
+    def explained(rows, *args, **options):
+        rows.explain()
+        return decode(rows, *args, **options)
+
+    monkeypatch.setattr(sinks, "feed_day_reports", explained)
+    sinks.archive_run(spark, base, str(tmp_path / "out"))
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
