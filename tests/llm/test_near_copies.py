@@ -61,6 +61,15 @@ def test_many_copies_that_change_step_by_step(spark):
     assert found(near_copies.near_copies(documents(spark, texts))) == expected(texts)
 
 
+def test_one_link_to_each_component(spark):
+    """A class that is like every text of a large group needs only one link to it."""
+    large = [(1, c, 1, 4, [1, 2, 3, 4], [7], 1, 40, True) for c in range(1, 41)]
+    member = spark.createDataFrame([*large, (2, 99, 99, 4, [1, 2, 3, 4], [7], 1, 1, False)], "group long, class long, component long, n long, "
+                                   "tokens array<int>, rare array<long>, rarest long, members long, large boolean")
+    links = near_copies._links_across_groups(member, spark.createDataFrame([(7,)], "token long"), 75).collect()
+    assert [(r.a, r.b in range(1, 41)) for r in links] == [(99, True)]
+
+
 def test_empty_table_and_rows_without_id(spark):
     none = documents(spark, [])
     assert near_copies.near_copies(none).collect() == []

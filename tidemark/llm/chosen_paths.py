@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.near_copies import token_sets
+from tidemark.llm.near_copies import met, token_sets
 from tidemark.llm.tables import read, stored
 from tidemark.llm.words import scramble
 from tidemark.operators.components import components
@@ -170,27 +170,6 @@ def _pairs_with_hubs(large: DataFrame) -> DataFrame:
     return pairs.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
 
 
-def _met(home: DataFrame, asking: DataFrame, key: str, weight: Column, most: int) -> DataFrame:
-    """Let the rows of `asking` meet those of `home` with the same key: adds asks, block and slice.
-
-    The rows of a key are dealt over blocks and those that ask over slices, each of about `most`
-    in weight; every slice meets every block. Both have the same columns, with a class.
-    """
-    blocks, slices = (rows.groupBy(key).agg(F.ceil(F.sum(weight) / most).cast("int").alias(name))
-                      for rows, name in ((home, "blocks"), (asking, "slices")))
-    grid = blocks.join(slices, key)
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(1), count))
-
-    def one(count: str) -> Column:
-        return F.pmod(F.hash("class"), count) + 1
-
-    staying = home.join(grid, key).select(*home.columns, F.lit(False).alias("asks"), one("blocks").alias("block"), every("slices").alias("slice"))
-    visiting = asking.join(grid, key).select(*home.columns, F.lit(True).alias("asks"), every("blocks").alias("block"), one("slices").alias("slice"))
-    return staying.unionAll(visiting)
-
-
 def _questions(large: DataFrame, sets: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """Which components classes could still link to, by the sketches in their large nodes: (class, component).
 
@@ -215,8 +194,8 @@ def _questions(large: DataFrame, sets: DataFrame, known: DataFrame, percent: int
             asked.append(near)
         return pa.table({"class": np.concatenate(asking), "component": np.concatenate(asked)})
 
-    met = _met(home, home.filter("component != main"), "node", F.lit(1), BLOCK)
-    return met.groupBy("node", "block", "slice").applyInArrow(compare, "class long, component long").distinct()
+    dealt = met(home, home.filter("component != main"), "node", F.lit(1), BLOCK)
+    return dealt.groupBy("node", "block", "slice").applyInArrow(compare, "class long, component long").distinct()
 
 
 def _full(asked: DataFrame, sets: DataFrame, docs: DataFrame, words: int) -> DataFrame:
@@ -255,8 +234,8 @@ def _links_to_components(questions: DataFrame, sets: DataFrame, known: DataFrame
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     home, asking = (rows.join(full, "class").select("component", "class", "n", "tokens") for rows in (member, questions))
-    met = _met(home, asking, "component", F.col("n"), BLOCK_TOKENS)
-    return met.groupBy("component", "block", "slice").applyInArrow(compare, "a long, b long")
+    dealt = met(home, asking, "component", F.col("n"), BLOCK_TOKENS)
+    return dealt.groupBy("component", "block", "slice").applyInArrow(compare, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:

@@ -8,10 +8,9 @@ rarest tokens, so the steps are:
    class that has too many of them to reach the similarity is done.
 2. Compare each remaining class with two other classes for each of its rarest tokens. The
    links found connect most similar texts.
-3. Partition the classes into groups of similar ones and keep the union of the tokens of
-   every block of a group. A class that shares a rare token with a group is first compared
-   with these unions, and only blocks that it could link to are opened and compared text
-   by text, save texts that are connected already.
+3. Partition the classes into groups of similar ones. A class that shares a rare token with a
+   group is compared with all classes of it at once, by a matrix of classes and tokens, and
+   gets one link to each component that it reaches.
 
 So thousands of copies of one text
 cost no more than their number. The result is that of comparing all pairs. Tokens are
@@ -38,10 +37,10 @@ WORDS = 5
 PERCENT = 75
 #: Tokens counted together in one group, about 50 bytes each while it is sorted.
 TOKENS_PER_BUCKET = 1_000_000
-#: Classes whose tokens are united; also the size from which a component is a group of its own.
+#: The size from which a component is a group of its own; smaller ones share groups of about this size.
 GROUP_CLASSES = 32
-#: Blocks of a group that one task compares with the classes asking.
-SLICE_BLOCKS = 64
+#: Tokens of a group, and of the classes asking it, that meet in one task.
+PART_TOKENS = 1 << 20
 
 
 def token_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -215,12 +214,33 @@ def _grouped(sets: DataFrame, links: DataFrame, tokens: DataFrame) -> DataFrame:
     return stored(member.drop("family").join(placed.drop("size").join(members, "group"), "component"), "members")
 
 
+def met(home: DataFrame, asking: DataFrame, key: str, weight: Column, most: int) -> DataFrame:
+    """Let the rows of `asking` meet those of `home` with the same key: adds asks, block and slice.
+
+    The rows of a key are dealt over blocks and those that ask over slices, each of about `most`
+    in weight; every slice meets every block. Both have the same columns, with a class.
+    """
+    blocks, slices = (rows.groupBy(key).agg(F.ceil(F.sum(weight) / most).cast("int").alias(name))
+                      for rows, name in ((home, "blocks"), (asking, "slices")))
+    grid = blocks.join(slices, key)
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(1), count))
+
+    def one(count: str) -> Column:
+        return F.pmod(F.hash("class"), count) + 1
+
+    staying = home.join(grid, key).select(*home.columns, F.lit(False).alias("asks"), one("blocks").alias("block"), every("slices").alias("slice"))
+    visiting = asking.join(grid, key).select(*home.columns, F.lit(True).alias("asks"), every("blocks").alias("block"), one("slices").alias("slice"))
+    return staying.unionAll(visiting)
+
+
 def _links_across_groups(member: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """Links between components: bound each class against the token unions of groups, then compare.
+    """Links between components: compare the classes that share a rare token with a group with all of it.
 
-    Of two groups that share a rare token, the classes of the smaller one ask and the blocks
-    of the larger one are opened. A group's blocks are dealt out in slices, so that a large
-    one is compared in many tasks.
+    Of two groups that share a rare token, the classes of the smaller one ask. Both sides are dealt
+    out in parts of bounded size, so that a large group is compared in many tasks. A class gets one
+    link to each component of a part, since the classes of a component are connected already.
     """
     rare = _rare(member.withColumn("rank", F.struct("members", "group")), "n", "rank", "large").join(tokens.select("token"), "token", "left_semi")
     held = (rare.groupBy("token", F.col("rank").alias("theirs"))
@@ -228,23 +248,36 @@ def _links_across_groups(member: DataFrame, tokens: DataFrame, percent: int) ->
     asks = (F.col("rank") < F.col("theirs")) | (F.col("rank") == F.col("theirs")) & ~F.col("large")
     meets = F.col("lead") & (F.col("high") >= F.col("n")) | (F.col("low_lead") <= F.col("n"))
     near = (100 * F.col("high") >= percent * F.col("n")) & (percent * F.col("low") <= 100 * F.col("n"))
-    slices = F.ceil(F.col("theirs.members") / (GROUP_CLASSES * SLICE_BLOCKS))
-    queries = (rare.join(held, "token").filter(asks & meets & near).select("class", "theirs").distinct()
-               .select("class", "theirs.group", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice")))
-    block = F.pmod(F.xxhash64("class"), F.ceil(F.col("members") / GROUP_CLASSES))
-    blocks = (member.groupBy("group", block.alias("block"))
-              .agg(F.collect_list(F.struct("class", "component", "n", "tokens")).alias("items")))
-    blocks = (blocks.withColumn("union", F.array_distinct(F.flatten("items.tokens")))
-              .withColumn("slice", F.floor(F.col("block") / SLICE_BLOCKS)).drop("block"))
-    met = queries.join(member.select("class", "component", "n", "tokens"), "class").join(blocks, ["group", "slice"])
-    opened = met.filter(100 * F.size(F.array_intersect("tokens", "union")) >= percent * F.col("n"))
-
-    def linked(item: Column) -> Column:
-        near = F.least("n", item.n) * 100 >= percent * F.greatest("n", item.n)
-        common = F.size(F.array_intersect("tokens", item.tokens))
-        return (item.component != F.col("component")) & near & _similar(common, F.col("n"), item.n, percent)
-
-    return opened.select(F.col("class").alias("a"), F.explode(F.filter("items", linked)["class"]).alias("b"))
+    questions = rare.join(held, "token").filter(asks & meets & near).select("class", F.col("theirs.group").alias("group")).distinct()
+    home = member.select("group", "class", "component", "n", F.array_distinct("tokens").alias("tokens"))
+    asking = stored(questions.join(home.drop("group"), "class").select(*home.columns), "questions")
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        asks, names, component, n = (table[c].to_numpy() for c in ("asks", "class", "component", "n"))
+        lists = table["tokens"].combine_chunks()
+        values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        here = np.flatnonzero(~asks)
+        if not len(here):
+            return pa.table({"a": names[:0], "b": names[:0]})
+        here = here[np.argsort(component[here], kind="stable")]
+        sizes = ends[here + 1] - ends[here]
+        starts = np.cumsum(sizes) - sizes
+        vocabulary, place = np.unique(np.concatenate([values[ends[k]:ends[k + 1]] for k in here]), return_inverse=True)
+        asking, asked = [names[:0]], [names[:0]]
+        for k in np.flatnonzero(asks).tolist():
+            own = values[ends[k]:ends[k + 1]]
+            at = np.minimum(np.searchsorted(vocabulary, own), len(vocabulary) - 1)
+            shared = np.zeros(len(vocabulary), bool)
+            shared[at[vocabulary[at] == own]] = True
+            common = np.add.reduceat(shared[place], starts, dtype=np.int64)
+            linked = here[(100 * common >= percent * (n[k] + n[here] - common)) & (component[here] != component[k])]
+            first = linked[np.flatnonzero(np.diff(component[linked], prepend=component[k]))]
+            asking.append(np.full(len(first), names[k]))
+            asked.append(names[first])
+        return pa.table({"a": np.concatenate(asking), "b": np.concatenate(asked)})
+
+    return met(home, asking, "group", F.size("tokens"), PART_TOKENS).groupBy("group", "block", "slice").applyInArrow(compare, "a long, b long")
 
 
 def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
