@@ -6,6 +6,7 @@ import re
 
 from tests.llm.texts import ODD, documents, prose
 from tidemark.llm import ranked_search
+from tidemark.llm.tables import batches_of
 
 
 def terms(text):
@@ -48,6 +49,15 @@ def test_equals_scoring_every_document(spark, monkeypatch):
     assert rows(ranked_search.search(index, table, 50)) == expected(texts, queries, 50)
 
 
+def test_few_segments_are_read_at_once(spark):
+    """Segments are large, so neither Spark nor Python may hold thousands of them."""
+    setting = "spark.sql.parquet.columnarReaderBatchSize"
+    before = spark.conf.get(setting)
+    with batches_of(spark, 3):
+        assert spark.conf.get(setting) == "3"
+    assert spark.conf.get(setting) == before
+
+
 def test_nothing_to_search_or_to_ask(spark):
     table = spark.createDataFrame([(1, "one two")], "item_id long, text string")
     assert ranked_search.search(ranked_search.build_index(documents(spark, [None, ""])), table).count() == 0

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -31,8 +32,12 @@ BEST = 50
 #: Words and documents of one segment; a single longer document is a segment of its own.
 SEGMENT_WORDS = 1 << 17
 SEGMENT_DOCUMENTS = 1 << 12
-#: Segments that a task holds at once, about 1 MB each; it visits them in the order of their bounds.
-SEGMENTS = 32
+#: Segments that a task reads at once, up to 3 MB each.
+SEGMENTS = 4
+#: Segments whose postings of the query terms a task holds at once; it visits them in the order of their bounds.
+VISITED = 32
+#: Documents that a task takes in at once while it builds the index.
+DOCUMENTS = 1000
 #: Query terms that are searched for together.
 QUERY_TERMS = 1 << 18
 
@@ -96,7 +101,8 @@ def build_index(docs: DataFrame) -> Index:
         if ids:
             yield _batch([_segment(stratum, ids, words)])
 
-    return Index(stored(by_length.mapInArrow(apply, SEGMENT), "lexical-index"), documents, total)
+    with batches_of(docs.sparkSession, DOCUMENTS):
+        return Index(stored(by_length.mapInArrow(apply, SEGMENT), "lexical-index"), documents, total)
 
 
 def _query_terms(queries: DataFrame) -> DataFrame:
@@ -147,7 +153,7 @@ def _looked_up(batch: pa.RecordBatch, vocabulary: np.ndarray) -> Iterator[_Found
     for k, m in enumerate(batch.column(0).to_pylist()):
         docs, terms, times, spread, postings = (batch.column(c)[k].values.to_numpy() for c in range(1, 6))
         place, hit = _places(vocabulary, terms)
-        yield _Found(m, docs, place[hit], times[hit].astype(np.int64), spread[hit], postings[np.repeat(hit, spread)])
+        yield _Found(m, docs.copy(), place[hit], times[hit].astype(np.int64), spread[hit], postings[np.repeat(hit, spread)])
 
 
 def _holders(segments: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
@@ -199,9 +205,10 @@ def _search_block(index: Index, items: dict[int, np.ndarray], best: int) -> Data
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tops = {item: (np.zeros(0, np.int64), np.zeros(0, np.int64)) for item in places}
-        for batch in batches:
+        everything = (found for batch in batches for found in _looked_up(batch, vocabulary))
+        while some := list(islice(everything, VISITED)):
             segments = []
-            for found in _looked_up(batch, vocabulary):
+            for found in some:
                 worth = weight[found.term] * (1_000_000_000 * found.times // (1000 * found.times + 20 * found.m))
                 if len(worth):
                     bound = worth[np.flatnonzero(np.diff(found.term, append=-1))].sum()

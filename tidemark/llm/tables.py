@@ -20,14 +20,16 @@ def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 @contextmanager
 def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Within this block, jobs that start hand Python at most this many rows at once, for tables of large rows."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(min(rows, int(before)) if int(before) > 0 else rows))
+    """Within this block, jobs that start read and hand Python at most this many rows at once, for tables of large rows."""
+    settings = ["spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize"]
+    before = [spark.conf.get(setting) for setting in settings]
+    for setting, value in zip(settings, before, strict=True):
+        spark.conf.set(setting, str(min(rows, int(value)) if int(value) > 0 else rows))
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        for setting, value in zip(settings, before, strict=True):
+            spark.conf.set(setting, value)
 
 
 def running_total(table: DataFrame, order: list[Column], amount: Column, name: str) -> DataFrame:
