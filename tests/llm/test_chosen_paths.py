@@ -55,6 +55,12 @@ def test_large_nodes_are_compared_in_blocks(spark, monkeypatch):
     assert found(chosen_paths.near_copies(documents(spark, texts))) == expected(texts)
 
 
+def test_nodes_with_the_same_ends_give_each_class_two_hubs(spark):
+    large = spark.createDataFrame([(node, c) for node in range(30) for c in (1, 5, 9)], "node long, class long")
+    assert {r["class"]: sorted(r.hubs) for r in chosen_paths._hubs(large).collect()} == {1: [1, 9], 5: [1, 9], 9: [1, 9]}
+    assert {tuple(r) for r in chosen_paths._pairs_with_hubs(large).collect()} == {(1, 5), (1, 9), (5, 9)}
+
+
 def test_empty_table_and_rows_without_id(spark):
     assert chosen_paths.near_copies(documents(spark, [])).collect() == []
     rows = documents(spark, ["a b c", "a b c", None]).selectExpr("cast(null as long) as doc_id", "text")

@@ -163,10 +163,18 @@ def _agreeing(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", "s_a", "s_b").mapInArrow(apply, "a long, b long")
 
 
+def _hubs(large: DataFrame) -> DataFrame:
+    """For each class of large nodes, the first and last classes of its nodes, each once: (class, hubs).
+
+    The nodes that hold one group of near copies mostly begin and end with the same few classes.
+    """
+    ends = large.groupBy("node").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    return large.join(ends, "node").groupBy("class").agg(F.array_union(F.collect_set("low"), F.collect_set("high")).alias("hubs"))
+
+
 def _pairs_with_hubs(large: DataFrame) -> DataFrame:
     """Each class of a large node with the first and the last of it."""
-    hubs = large.groupBy("node").agg(F.array(F.min("class"), F.max("class")).alias("hubs"))
-    pairs = large.join(hubs, "node").select("class", F.explode("hubs").alias("hub")).filter("class != hub")
+    pairs = _hubs(large).select("class", F.explode("hubs").alias("hub")).filter("class != hub")
     return pairs.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
 
 
