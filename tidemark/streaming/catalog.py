@@ -55,7 +55,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, feeds: Dat
 
 
 def start_catalog(spark: SparkSession, source_dir: str, feeds: DataFrame, out_dir: str,
-                  checkpoint_dir: str, files_per_batch: int | None = 1) -> None:
+                  checkpoint_dir: str, files_per_batch: int | None = None) -> None:
     checkpoint_root(spark)
     run_available(read_landed_stream(spark, source_dir, files_per_batch),
                   lambda df, batch_id: merge_batch(spark, df, batch_id, feeds, out_dir),

@@ -1,8 +1,9 @@
 """Streaming ingest: landed responses into poll, error and observation tables.
 
-Each micro-batch is decoded and split; every table is appended with only the
-keys it does not hold yet, so a repeated response landing in a later batch,
-a replayed batch or a restart after a partial write adds nothing twice.
+Each micro-batch is decoded once and split. Responses that are stored already are left
+out before that, and observations that a stopped batch left behind are not written again,
+so a repeated response landing in a later batch, a replayed batch or a restart after a
+partial write adds nothing twice.
 """
 
 from __future__ import annotations
@@ -22,23 +23,32 @@ OBSERVATION_COLUMNS = ["response_id", "pos", "feed_id", "run_ts", "event_id", "i
                        "lat", "lon", "attributes_json"]
 
 
+def new_responses(spark: SparkSession, batch: DataFrame, out_dir: str) -> DataFrame:
+    """The batch's distinct responses that are neither among the stored polls nor the errors."""
+    for name in ("polls", "errors"):
+        stored = read_or_none(spark, f"{out_dir}/{name}")
+        if stored is not None:
+            batch = batch.join(stored.select("response_id"), "response_id", "left_anti")
+    return batch.dropDuplicates(["response_id"])
+
+
 def ingest_batch(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
-    batch = batch.dropDuplicates(["response_id"]).persist()
-    decoded = decode_responses(batch).join(batch.select("response_id", "body"), "response_id")
+    """Take in a batch. Observations are written first, so a stored poll or error has all of its own."""
+    new = new_responses(spark, batch, out_dir).withColumn("text", F.col("body"))
+    decoded = decode_responses(new).withColumnRenamed("text", "body").persist()  # feeds three writes
     polls = decoded.where("is_poll")
-    append_new(spark, polls.select(*POLL_COLUMNS), out_dir + "/polls", ["response_id"])
-    append_new(spark, decoded.where(~F.col("is_poll")).select(*ERROR_COLUMNS),
-               out_dir + "/errors", ["response_id"])
     feats = polls.select("response_id", "feed_id", "run_ts",
                          F.posexplode("features").alias("pos", "feature"))
     observations = archive_reports(feats, ["response_id", "feed_id", "run_ts"], with_attributes=True)
-    append_new(spark, observations.select(*OBSERVATION_COLUMNS), out_dir + "/observations",
+    append_new(spark, observations.select(*OBSERVATION_COLUMNS), decoded.select("response_id"), out_dir + "/observations",
                ["response_id", "pos"])
-    batch.unpersist()
+    polls.select(*POLL_COLUMNS).write.mode("append").parquet(out_dir + "/polls")
+    decoded.where(~F.col("is_poll")).select(*ERROR_COLUMNS).write.mode("append").parquet(out_dir + "/errors")
+    decoded.unpersist()
 
 
 def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                 files_per_batch: int | None = 1) -> None:
+                 files_per_batch: int | None = None) -> None:
     """Ingest everything landed in ``source_dir`` so far, batch by batch."""
     run_available(read_landed_stream(spark, source_dir, files_per_batch),
                   lambda df, _id: ingest_batch(spark, df, out_dir), checkpoint_dir)

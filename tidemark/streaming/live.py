@@ -47,7 +47,7 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, feeds: D
 
 
 def start_live_view(spark: SparkSession, source_dir: str, feeds: DataFrame, out_dir: str,
-                    checkpoint_dir: str, files_per_batch: int | None = 1) -> None:
+                    checkpoint_dir: str, files_per_batch: int | None = None) -> None:
     run_available(read_landed_stream(spark, source_dir, files_per_batch),
                   lambda df, batch_id: refresh_batch(spark, df, batch_id, feeds, out_dir),
                   checkpoint_dir)
