@@ -2,9 +2,11 @@
 
 import json
 
-from tests.tables import FEED, utc, write
+from pyspark.sql import functions as F
+
+from tests.tables import FEED, feature, poll_body, utc, write, write_responses
 from tidemark.functions.aliases import TIME_PROBE_FIELDS
-from tidemark.plans import archive, backfill, sinks
+from tidemark.plans import archive, backfill, inputs, sinks
 
 ROWS = [{"attributes": {"OBJECTID": i, "TimeCreate": 1773100000000 + i, "Type": "FLOOD"},
          "geometry": {"x": -90.0, "y": 30.0}} for i in range(3)]
@@ -50,3 +52,12 @@ def test_archive_job_is_idempotent(spark, small_dir, tmp_path):
         "feed_id", "local_date", "event_count", "active_count", "last_archive_run")
     summary = archive.catalog_daily_summary(spark, small_dir).select(*headers.columns)
     assert sorted(map(tuple, headers.collect())) == sorted(map(tuple, summary.collect()))
+
+
+def test_one_file_is_decoded_by_several_tasks(spark, tmp_path):
+    body = poll_body([feature({"OBJECTID": 1})])
+    base = write_responses(spark, tmp_path, [(f"2026-03-12T09:{minute}:00", body) for minute in range(10, 60)])
+    spark.read.parquet(f"{base}/responses.parquet").coalesce(1).write.parquet(f"{base}/one/responses.parquet")
+    spark.read.parquet(f"{base}/feeds.parquet").write.parquet(f"{base}/one/feeds.parquet")
+    tasks = inputs.decoded(spark, f"{base}/one").select(F.spark_partition_id()).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
