@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.polls import FEED_DAY
+from tidemark.session import stored
 
 HEARTBEAT_SECONDS = 21_600
 
@@ -75,8 +76,9 @@ def capture_decisions(timeline: DataFrame, heartbeat_seconds: int = HEARTBEAT_SE
     days = timeline.groupBy(*FEED_DAY).agg(F.array_sort(F.collect_list(F.struct(
         "run_ts", "response_id", "fingerprint",
         F.col("feature_count").cast("int").alias("feature_count")))).alias("day_polls"))
+    # Stored, as they are read twice: otherwise every body would be decoded twice.
+    days = stored(days, "day-polls")
     # Last fingerprint of each feed-day, handed to the feed's next polled day.
-    # One narrow row per feed-day, taken from the same grouping so that Spark shares it.
     last_fp = days.select(*FEED_DAY, F.element_at("day_polls", -1)["fingerprint"].alias("last_fp"))
     prev = last_fp.select(
         *FEED_DAY,
