@@ -57,7 +57,7 @@ def test_archive_job_is_idempotent(spark, small_dir, tmp_path):
 def test_bodies_are_decoded_once(spark, tmp_path):
     body = poll_body([feature({"OBJECTID": 1, "Type": "FLOOD"})])
     base = write_responses(spark, tmp_path, [("2026-03-12T09:00:00", body), ("2026-03-13T09:00:00", body)])
-    for job in (archive.capture_reason_counts,):
+    for job in (archive.capture_reason_counts, archive.catalog_rebuild_from_log):
         result = job(spark, base)
         assert result.count() > 0
         assert not [f for f in result.inputFiles() if "responses.parquet" in f]
