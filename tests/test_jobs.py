@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import FEED, feature, poll_body, utc, write, write_responses
 from tidemark.functions.aliases import TIME_PROBE_FIELDS
-from tidemark.plans import archive, backfill, inputs, sinks
+from tidemark.plans import archive, backfill, catalog_store, inputs, sinks
 
 ROWS = [{"attributes": {"OBJECTID": i, "TimeCreate": 1773100000000 + i, "Type": "FLOOD"},
          "geometry": {"x": -90.0, "y": 30.0}} for i in range(3)]
@@ -57,7 +57,7 @@ def test_archive_job_is_idempotent(spark, small_dir, tmp_path):
 def test_bodies_are_decoded_once(spark, tmp_path):
     body = poll_body([feature({"OBJECTID": 1, "Type": "FLOOD"})])
     base = write_responses(spark, tmp_path, [("2026-03-12T09:00:00", body), ("2026-03-13T09:00:00", body)])
-    for job in (archive.capture_reason_counts, archive.catalog_rebuild_from_log):
+    for job in (archive.capture_reason_counts, archive.catalog_rebuild_from_log, catalog_store.catalog_upsert):
         result = job(spark, base)
         assert result.count() > 0
         assert not [f for f in result.inputFiles() if "responses.parquet" in f]

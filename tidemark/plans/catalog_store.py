@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import catalog
 from tidemark.plans import inputs
-from tidemark.session import scratch_path
+from tidemark.session import checkpoint_root, scratch_path
 
 
 def write_state(spark: SparkSession, events: DataFrame, days: DataFrame, name: str
@@ -30,7 +30,8 @@ def catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     The split instant is the midpoint of the least and greatest poll time.
     The second merge replays the same polls and must change nothing.
     """
-    polls = inputs.clustered_reports(spark, base_dir)
+    checkpoint_root(spark)
+    polls = inputs.clustered_reports(spark, base_dir).checkpoint()  # read by every merge
     bounds = polls.agg(F.min("run_ts").alias("lo"), F.max("run_ts").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         events, days = catalog.catalog_state(polls)
