@@ -30,5 +30,6 @@ def test_batches_touch_only_their_days(spark, tmp_path):
             catalog.merge_batch(spark, rows, number, feeds, out)
     days = spark.read.parquet(f"{out}/days").orderBy("batch", "local_date").collect()
     assert [(r.batch, r.local_date.day) for r in days] == [(0, 10), (0, 11), (1, 11), (2, 10), (2, 12)]
-    found = catalog.final_catalog(spark, out, landed, feeds).select(KEY).collect()
-    assert sorted(found) == sorted(archive.event_lifecycle(spark, base).select(KEY).collect())
+    final = catalog.final_catalog(spark, out, landed, feeds).select(KEY)
+    assert not [f for f in final.inputFiles() if "responses.parquet" in f]
+    assert sorted(final.collect()) == sorted(archive.event_lifecycle(spark, base).select(KEY).collect())

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import catalog
-from tidemark.operators.polls import FEED_DAY, feed_day_reports, poll_order_key
+from tidemark.operators.polls import FEED_DAY, dated_responses, feed_day_reports, poll_order_key
 from tidemark.session import checkpoint_root
 from tidemark.streaming.common import read_landed_stream, read_or_none, run_available
 
@@ -74,6 +74,7 @@ def final_catalog(spark: SparkSession, out_dir: str, landed: DataFrame, feeds: D
     if late is None:
         return rows
     late_days = late.select(*FEED_DAY).distinct()
-    polls = feed_day_reports(landed, feeds).join(late_days, FEED_DAY, "left_semi")
+    responses = dated_responses(landed, feeds).join(late_days, FEED_DAY, "left_semi").select(*landed.columns)
+    polls = feed_day_reports(responses, feeds).checkpoint()
     rebuilt = catalog.catalog_rows(*catalog.catalog_state(polls))
     return rows.join(late_days, FEED_DAY, "left_anti").unionByName(rebuilt)
